@@ -431,3 +431,16 @@ class PublishPlan:
         return (grid.join(counts, ["change_set_id", "table"], "left")
                 .select("change_set_id", F.col("seq").cast("int").alias("seq"), "table",
                         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows_added")))
+
+    # ---------------------------------------------------------------- structural variants
+    @cached_property
+    def structural_variant(self) -> DataFrame:
+        """Staged structural variants of published samples, keyed by the sample's integer id."""
+        sv = self.with_study(self._seq(self.st.structural_variants()))
+        samples = self.samples_lookup.withColumnRenamed("sample_stable_id", "sample_id")
+        sv = sv.join(samples, ["cancer_study_id", "sample_id"]).where(F.col("sample_seq") <= F.col("seq"))
+        return sv.select(
+            F.col("sample_internal_id").alias("sample_id"), "sv_status", "site1_entrez_gene_id",
+            "site1_chromosome", "site1_position", "site2_entrez_gene_id", "site2_chromosome", "site2_position",
+            "ncbi_build", "event_info", "dna_support", "rna_support", F.lit(None).cast("string").alias("annotation"),
+            "seq", "change_set_id")
