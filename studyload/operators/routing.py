@@ -48,8 +48,11 @@ GENE_MATRIX_TARGETS = ("copy_number_alteration_continuous", "mrna_expression")
 
 
 def route_table(spark: SparkSession, extra_routes: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """The route pairs as a literal relation (so the planner knows it is tiny)."""
     rows = ROUTES + list(extra_routes or [])
-    return spark.createDataFrame(rows, "route_type string, route_datatype string, target string")
+    entries = F.array(*[F.struct(F.lit(a).alias("route_type"), F.lit(b).alias("route_datatype"),
+                                 F.lit(c).alias("target")) for a, b, c in rows])
+    return spark.range(1).select(F.inline(entries))
 
 
 def _candidates(manifest: DataFrame) -> DataFrame:

@@ -98,19 +98,18 @@ GENE_ID_NAMES = ("Hugo_Symbol", "Entrez_Gene_Id")
 CLINICAL_ID_NAMES = ("PATIENT_ID", "SAMPLE_ID")
 
 
-def _reject(df: DataFrame, column, value, rule: str) -> DataFrame:
-    return df.select("file_path", "line_no",
-                     (column if not isinstance(column, str) else F.lit(column)).alias("column"),
-                     value.alias("value"), F.lit(rule).alias("rule"))
-
-
 class Staging:
     """Lazy staging plans over one upload area."""
 
-    def __init__(self, inputs: StudyInputs, study_depth: int = 3, extra_routes=None):
+    def __init__(self, inputs: StudyInputs, study_depth: int = 3, extra_routes=None,
+                 work_dir: str | None = None):
+        """``work_dir``: when given, body lines of every routed file are split
+        into cells once and written there, partitioned by target, and every
+        load reads its own partition; for jobs that run many loads."""
         self.inputs = inputs
         self.study_depth = study_depth
         self.extra_routes = extra_routes
+        self.work_dir = work_dir.rstrip("/") if work_dir else None
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -134,7 +133,20 @@ class Staging:
         return r.select(*ROUTE_COLUMNS)
 
     def body(self, target: str, datatypes=None) -> DataFrame:
-        return body_lines(self.lines, self.routed(target, datatypes))
+        if self.work_dir is None:
+            return body_lines(self.lines, self.routed(target, datatypes))
+        b = self.bodies.where(F.col("target") == target)
+        if datatypes is not None:
+            b = b.where(F.col("datatype").isin(*datatypes))
+        return b.drop("target")
+
+    @cached_property
+    def bodies(self) -> DataFrame:
+        """Body lines of all routed files, split once and stored by target."""
+        path = f"{self.work_dir}/body_lines"
+        routed = self.routes.select(*ROUTE_COLUMNS, "target")
+        (body_lines(self.lines, routed).write.mode("overwrite").partitionBy("target").parquet(path))
+        return self.inputs.spark.read.parquet(path)
 
     # ----------------------------------------------------------------- cancer types
     def cancer_types(self) -> DataFrame:
@@ -149,7 +161,11 @@ class Staging:
 
     # ----------------------------------------------------------------- clinical definitions
     def _definition_lines(self, target: str) -> DataFrame:
-        r = self.routed(target)
+        return self._definition_lines_of((target,))
+
+    def _definition_lines_of(self, targets) -> DataFrame:
+        """First five lines of the files routed to any of ``targets``, cleaned and split, with checks."""
+        r = self.routes.where(F.col("target").isin(*targets)).select(*ROUTE_COLUMNS)
         fl = first_lines(self.lines, r)
         fl = fl.join(by_path(r), "file_path")
         m = F.col("first_lines")
@@ -331,10 +347,14 @@ class Staging:
 
     # ================================================================= rejected cells
     def rejects(self) -> DataFrame:
-        """Cells that do not fit their staging type and ragged record lines, over every load."""
+        """Cells that do not fit their staging type and ragged record lines, over every load.
+
+        Each source is read once: every line (or melted cell) yields an array of
+        findings, and only non-empty findings are exploded.
+        """
         parts = [
-            self._gene_matrix_rejects("mrna_expression", None, "float"),
-            self._gene_matrix_rejects("copy_number_alteration_continuous", None, "float"),
+            self._gene_matrix_rejects("mrna_expression", None),
+            self._gene_matrix_rejects("copy_number_alteration_continuous", None),
             self._discrete_rejects(),
             self._first_column_rejects("protein_level", ("NA",)),
             self._first_column_rejects("geneset", ("NA",)),
@@ -359,92 +379,77 @@ class Staging:
                 .agg(F.min_by("value", "order").alias("value"))
                 .select(*REJECT_COLUMNS))
 
-    def _with_order(self, df: DataFrame, order=None) -> DataFrame:
-        return df.withColumn("order", order if order is not None else F.lit(0))
-
-    def _gene_matrix_rejects(self, target, datatypes, value_type) -> DataFrame:
+    @staticmethod
+    def _findings(df: DataFrame, checks: list) -> DataFrame:
+        """Explode the checks that fire: each is (column, value, condition, rule[, order])."""
+        structs = []
+        for check in checks:
+            column, value, cond, rule = check[:4]
+            order = check[4] if len(check) > 4 else F.lit(0).cast("long")
+            structs.append(F.struct(F.lit(column).alias("column"), value.cast("string").alias("value"),
+                                    F.when(cond, F.lit(rule)).alias("rule"), order.cast("long").alias("order")))
+        fired = F.filter(F.array(*structs), lambda f: f["rule"].isNotNull())
+        return df.select("file_path", "line_no", F.inline(fired))
+
+    def _gene_matrix_rejects(self, target, datatypes, value_checks: bool = True) -> DataFrame:
         b = (self.body(target, datatypes).where(F.array_contains("header", "Hugo_Symbol"))
              .withColumn("entrez_text", cell_of("Entrez_Gene_Id")))
-        bad_entrez = b.where(bad_int("entrez_text") & (F.col("entrez_text") != "NA"))
-        r1 = self._with_order(_reject(bad_entrez, "entrez_gene_id", F.col("entrez_text"), "bad_number"))
+        entrez = F.col("entrez_text")
+        lines = self._findings(b, [("entrez_gene_id", entrez, bad_int(entrez) & (entrez != "NA"), "bad_number")])
+        if not value_checks:
+            return lines
         cells = self._gene_matrix_cells(target, datatypes)
-        bad = cells.where(bad_decimal("cell"))
-        r2 = bad.select("file_path", "line_no", F.lit("value").alias("column"), F.col("cell").alias("value"),
-                        F.lit("bad_number").alias("rule"), F.col("position").cast("long").alias("order"))
-        return r1.unionByName(r2)
+        c = F.col("cell")
+        return lines.unionByName(self._findings(cells, [("value", c, bad_decimal(c), "bad_number",
+                                                         F.col("position"))]))
 
     def _discrete_rejects(self) -> DataFrame:
-        parts = [self._gene_matrix_rejects("copy_number_alteration_discrete", ["DISCRETE"], "int")
-                 .where(F.col("column") == "entrez_gene_id")]
+        lines = self._gene_matrix_rejects("copy_number_alteration_discrete", ["DISCRETE"], value_checks=False)
         cells = self._gene_matrix_cells("copy_number_alteration_discrete", ["DISCRETE"]).select(
             "file_path", "line_no", "position", F.col("cell").alias("value_text"))
         lg = self._discrete_long()
-        parts.append(self._record_rejects(lg, DISCRETE_LONG_COLUMNS, ()))
+        long_records = self._record_rejects(lg, DISCRETE_LONG_COLUMNS, ())
         long_cells = lg.where(~F.col("ragged")).select(
             "file_path", "line_no", F.lit(0).alias("position"),
             F.coalesce(F.col("raw_value"), F.lit("")).alias("value_text"))
-        both = cells.unionByName(long_cells)
-        v = to_int("value_text", "int")
-        rule = (F.when(F.col("value_text") == "", "missing_required")
-                .when(~F.col("value_text").rlike(r"^[+-]?[0-9]+$"), "bad_number")
-                .when(v.isNull() | ~v.between(-2, 2), "out_of_range"))
-        bad = both.withColumn("rule", rule).where(F.col("rule").isNotNull())
-        parts.append(bad.select("file_path", "line_no", F.lit("value").alias("column"),
-                                F.when(F.col("rule") == "missing_required", F.lit("")).otherwise(
-                                    F.col("value_text")).alias("value"),
-                                "rule", F.col("position").cast("long").alias("order")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        v = F.col("value_text")
+        n = to_int(v, "int")
+        found = self._findings(cells.unionByName(long_cells), [
+            ("value", F.lit(""), v == "", "missing_required", F.col("position")),
+            ("value", v, (v != "") & ~v.rlike(r"^[+-]?[0-9]+$"), "bad_number", F.col("position")),
+            ("value", v, v.rlike(r"^[+-]?[0-9]+$") & (n.isNull() | ~n.between(-2, 2)), "out_of_range",
+             F.col("position")),
+        ])
+        return lines.unionByName(long_records).unionByName(found)
 
     def _first_column_rejects(self, target, drop_cells) -> DataFrame:
         m = self._first_column_cells(target, drop_cells)
-        bad = m.where(bad_decimal("cell") & (F.col("cell") != "NA"))
-        return bad.select("file_path", "line_no", F.lit("value").alias("column"), F.col("cell").alias("value"),
-                          F.lit("bad_number").alias("rule"), F.col("position").cast("long").alias("order"))
+        c = F.col("cell")
+        return self._findings(m, [("value", c, bad_decimal(c) & (c != "NA"), "bad_number", F.col("position"))])
 
     def _record_rejects(self, bound: DataFrame, columns: dict, required) -> DataFrame:
-        ragged = self._with_order(_reject(bound.where("ragged"), "", F.col("n_cells").cast("string"), "ragged"))
-        ok = bound.where(~F.col("ragged"))
-        parts = [ragged]
+        ragged = F.col("ragged")
+        checks = [("", F.col("n_cells"), ragged, "ragged")]
         for r in required:
             raw = F.col(f"raw_{r}")
-            parts.append(self._with_order(_reject(ok.where(raw.isNull() | (raw == "")), r, F.lit(""),
-                                                  "missing_required")))
+            checks.append((r, F.lit(""), ~ragged & (raw.isNull() | (raw == "")), "missing_required"))
         for name, t in columns.items():
             raw = F.col(f"raw_{name}")
             if t in ("tinyint", "smallint", "int", "bigint"):
-                cond = bad_int(raw, t)
+                checks.append((name, raw, ~ragged & bad_int(raw, t), "bad_number"))
             elif t in ("float", "double"):
-                cond = bad_decimal(raw)
-            else:
-                continue
-            parts.append(self._with_order(_reject(ok.where(cond), name, raw, "bad_number")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+                checks.append((name, raw, ~ragged & bad_decimal(raw), "bad_number"))
+        return self._findings(bound, checks)
 
     def _definition_rejects(self, target) -> DataFrame:
-        d = self._definitions(target)
-        bad = d.where(bad_int("priority_text", "bigint"))
-        return self._with_order(bad.select("file_path", F.lit(4).cast("long").alias("line_no"),
-                                           F.lit("priority").alias("column"),
-                                           F.col("priority_text").alias("value"),
-                                           F.lit("bad_number").alias("rule")))
+        d = self._definitions(target).withColumn("line_no", F.lit(4).cast("long"))
+        p = F.col("priority_text")
+        return self._findings(d, [("priority", p, bad_int(p, "bigint"), "bad_number")])
 
     def _maf_rejects(self) -> DataFrame:
-        j = self._maf_routed
-        parts = []
-        for c in MAF_REQUIRED:
-            parts.append(_reject(j.where(F.col(c).isNull()), c, F.lit(""), "missing_required"))
-        for c, t in MAF_INT_COLUMNS.items():
-            parts.append(_reject(j.where(bad_int(c, t)), c, F.col(c), "bad_number"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return self._with_order(out)
+        checks = [(c, F.lit(""), F.col(c).isNull(), "missing_required") for c in MAF_REQUIRED]
+        checks += [(c, F.col(c), bad_int(c, t), "bad_number") for c, t in MAF_INT_COLUMNS.items()]
+        return self._findings(self._maf_routed, checks)
 
 
 # Target of each load, as route_data_files names it, and the Staging method producing it.

@@ -52,7 +52,9 @@ def check_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_cells(spark: SparkSession, root: str) -> DataFrame:
-    return staging(spark, root).rejects()
+    """Rejects of every load; the routed body lines are split once into a scratch table first."""
+    from studyload.session import scratch_dir
+    return Staging(StudyInputs(spark, root), work_dir=scratch_dir(spark, "rejects")).rejects()
 
 
 def load_cancer_types(spark, root):

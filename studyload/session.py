@@ -22,7 +22,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 # Only applied when this module starts a local JVM (tests, benchmarks).
-LOCAL_CONF = {"spark.driver.memory": "8g"}
+LOCAL_CONF = {"spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false"}
 
 
 def build_session(master: str | None = None, app: str = "studyload",
