@@ -33,8 +33,9 @@ def resolve_genes(calls: DataFrame, genes: DataFrame, entrez_col: str = "entrez_
                          F.col("entrez_gene_id").cast("long").alias("_gid"))
     by_symbol = (genes.groupBy(F.col("hugo_gene_symbol").alias("_gsym_key"))
                  .agg(F.collect_set(F.col("entrez_gene_id").cast("long")).alias("_gsym_ids")))
-    by_id = bounded_broadcast(by_id, limit)
-    by_symbol = bounded_broadcast(by_symbol, limit)
+    if genes.limit(limit + 1).count() <= limit:
+        # Both lookups have at most one row per catalogue gene.
+        by_id, by_symbol = F.broadcast(by_id), F.broadcast(by_symbol)
     out = (calls
            .join(by_id, F.col(entrez_col).cast("long") == F.col("_gid_key"), "left")
            .join(by_symbol, F.col(symbol_col) == F.col("_gsym_key"), "left"))

@@ -26,11 +26,22 @@ def typed(raw: Column, type_name: str) -> Column:
     return raw
 
 
+def _renamer(source: str, target: str):
+    return lambda h: F.when(h == source, F.lit(target)).otherwise(h)
+
+
 def bind_records(df: DataFrame, columns: dict[str, str], *, header: str = "header",
-                 cells: str = "cells", other: bool = True) -> DataFrame:
+                 cells: str = "cells", other: bool = True, renames: dict[str, str] | None = None) -> DataFrame:
     """Add ``raw_<name>`` (text cell or NULL) for every table column, plus
-    ``norm_header``, ``ragged``, ``n_cells`` and optionally ``other``."""
-    norm = F.transform(F.col(header), normalise_header_name)
+    ``norm_header``, ``ragged``, ``n_cells`` and optionally ``other``.
+
+    ``renames`` maps header names as written to table column names before
+    lower-casing, e.g. ``{"N": "n_total"}`` when a file's header has both N and n.
+    """
+    names = F.col(header)
+    for source, target in (renames or {}).items():
+        names = F.transform(names, _renamer(source, target))
+    norm = F.transform(names, normalise_header_name)
     clean = F.transform(F.col(cells), na_to_empty)
     out = df.withColumn("norm_header", norm).withColumn("clean_cells", clean)
     raws = {}

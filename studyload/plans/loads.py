@@ -102,7 +102,7 @@ class Staging:
     """Lazy staging plans over one upload area."""
 
     def __init__(self, inputs: StudyInputs, study_depth: int = 3, extra_routes=None,
-                 work_dir: str | None = None):
+                 work_dir: str | None = None, header_renames: dict[str, dict[str, str]] | None = None):
         """``work_dir``: when given, body lines of every routed file are split
         into cells once and written there, partitioned by target, and every
         load reads its own partition; for jobs that run many loads."""
@@ -110,6 +110,8 @@ class Staging:
         self.study_depth = study_depth
         self.extra_routes = extra_routes
         self.work_dir = work_dir.rstrip("/") if work_dir else None
+        # Per target, header names to rename before lower-casing (record files).
+        self.header_renames = header_renames or {}
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -286,7 +288,7 @@ class Staging:
 
     # ----------------------------------------------------------------- record files
     def _records(self, target: str, columns: dict, datatypes=None) -> DataFrame:
-        return bind_records(self.body(target, datatypes), columns)
+        return bind_records(self.body(target, datatypes), columns, renames=self.header_renames.get(target))
 
     def _record_rows(self, bound: DataFrame, columns: dict, required=()) -> DataFrame:
         ok = ~F.col("ragged")
@@ -306,7 +308,7 @@ class Staging:
         return self._record_rows(self._records("gistic", GISTIC_COLUMNS), GISTIC_COLUMNS, ("chromosome",))
 
     def mutsig_genes(self) -> DataFrame:
-        b = self._records("mutsig", MUTSIG_COLUMNS).where(header_collision(F.col("header")).isNull())
+        b = self._records("mutsig", MUTSIG_COLUMNS).where(header_collision(F.col("norm_header")).isNull())
         return self._record_rows(b, MUTSIG_COLUMNS, ("rank", "gene")).where(F.col("rank").isNotNull())
 
     def structural_variants(self) -> DataFrame:
@@ -364,7 +366,7 @@ class Staging:
                                  SEGMENT_COLUMNS, ("id",)),
             self._record_rejects(self._records("gistic", GISTIC_COLUMNS), GISTIC_COLUMNS, ("chromosome",)),
             self._record_rejects(self._records("mutsig", MUTSIG_COLUMNS).where(
-                header_collision(F.col("header")).isNull()), MUTSIG_COLUMNS, ("rank", "gene")),
+                header_collision(F.col("norm_header")).isNull()), MUTSIG_COLUMNS, ("rank", "gene")),
             self._record_rejects(self._records("structural_variant", SV_COLUMNS), SV_COLUMNS, SV_REQUIRED),
             self._definition_rejects("clinical_patient_attributes"),
             self._definition_rejects("clinical_sample_attributes"),

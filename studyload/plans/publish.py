@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from studyload.operators.genes import bounded_broadcast, resolve_genes
 from studyload.operators.ids import assign_ids, max_id
 from studyload.plans.loads import Staging
+from studyload.session import checkpoint_root
 
 # Production tables in publishing order, with their columns.
 TABLE_COLUMNS = {
@@ -313,8 +314,14 @@ class PublishPlan:
     # ---------------------------------------------------------------- mutations
     @cached_property
     def calls_staged(self) -> DataFrame:
-        """Staged calls of change sets being published, with seq."""
-        return self._seq(self.st.mutation_calls())
+        """Staged calls of change sets being published, with seq.
+
+        Materialised once (checkpoint to the shared folder): events, mutations
+        and the dropped-row report all read it, and the MAF table is the
+        largest input, so it is scanned and typed a single time.
+        """
+        checkpoint_root(self.st.inputs.spark)
+        return self._seq(self.st.mutation_calls()).checkpoint(eager=True)
 
     @cached_property
     def calls_with_sample(self) -> DataFrame:
