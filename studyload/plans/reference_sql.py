@@ -122,7 +122,8 @@ def statement(ctes: list[str], select: str) -> str:
 
 def _matrix(target: str, extra_where: str = "") -> str:
     """Routed body lines of a target with their manifest row."""
-    return (f"SELECT r.meta_path, r.genetic_alteration_type, r.datatype, r.cancer_study_identifier, b.* FROM body b "
+    return (f"SELECT r.meta_path, r.change_set_id, r.genetic_alteration_type, r.datatype, r.cancer_study_identifier, "
+            f"b.* FROM body b "
             f"JOIN routed r ON r.data_path = b.file_path WHERE r.target = '{target}' {extra_where}")
 
 
@@ -147,12 +148,12 @@ FROM (SELECT meta_path, cancer_study_identifier, stable_id, i,
       WHERE is_case_list)
 WHERE item <> ''""")
 
-GENE_MATRIX_ROWS = lambda target, value_type="FLOAT": f"""melted AS (
-  SELECT m.meta_path, m.genetic_alteration_type, m.line_no, m.cancer_study_identifier,
+GENE_MATRIX_ROWS = lambda target, name="melted", where="": f"""{name} AS (
+  SELECT m.meta_path, m.genetic_alteration_type, m.line_no, m.cancer_study_identifier, m.change_set_id,
          list_extract(m.cells, list_position(m.hdr, 'Hugo_Symbol')) AS hugo_symbol,
          list_extract(m.cells, list_position(m.hdr, 'Entrez_Gene_Id')) AS entrez_text,
          list_extract(m.hdr, i) AS sample_id, coalesce(list_extract(m.cells, i), '') AS cell, i AS position
-  FROM ({_matrix(target)}) m,
+  FROM ({_matrix(target, where)}) m,
        unnest(range(1, len(m.hdr) + 1)) t(i)
   WHERE list_contains(m.hdr, 'Hugo_Symbol')
     AND list_extract(m.hdr, i) NOT IN ('Hugo_Symbol', 'Entrez_Gene_Id'))"""
@@ -203,8 +204,8 @@ SELECT r.meta_path, l.line_no,
 FROM lines l JOIN routed r ON r.data_path = l.file_path
 WHERE r.target = 'cancer_type' AND NOT starts_with(l.text, '#') AND l.text <> ''""")
 
-CLINICAL_VALUES = lambda target, sample: f"""
-SELECT m.meta_path, m.line_no,
+CLINICAL_VALUES = lambda target, sample, lineage=False: f"""
+SELECT m.meta_path, m.line_no, {"m.change_set_id, m.cancer_study_identifier," if lineage else ""}
        coalesce(list_extract(m.cells, list_position(m.hdr, 'PATIENT_ID')), '') AS patient_id,
        {"coalesce(list_extract(m.cells, list_position(m.hdr, 'SAMPLE_ID')), '') AS sample_id," if sample else ""}
        list_extract(m.hdr, i) AS attribute, coalesce(list_extract(m.cells, i), '') AS value
@@ -333,6 +334,239 @@ matched AS (
     ON g.entrez_gene_id = t.entrez OR g.hugo_gene_symbol = t.hugo_symbol)
 SELECT * FROM matched"""
 
+
+# ---------------------------------------------------------------- record files and MAF records
+def _norm_hdr() -> str:
+    return "list_transform(m.hdr, lambda h: replace(lower(h), '.', '_'))"
+
+
+def _cell(name: str) -> str:
+    return _na_blank(f"list_extract(m.cells, list_position({_norm_hdr()}, '{name}'))")
+
+
+def _other(known: list[str]) -> str:
+    """Map of the header names (as written) that are not table columns to their cells."""
+    names = ", ".join(f"'{k}'" for k in known)
+    return (f"map_from_entries([{{'key': m.hdr[i], 'value': {_na_blank('m.cells[i]')}}} "
+            f"FOR i IN range(1, len(m.hdr) + 1) "
+            f"IF replace(lower(m.hdr[i]), '.', '_') NOT IN ({names}) AND list_position(m.hdr, m.hdr[i]) = i])")
+
+
+def _typed(name: str, t: str) -> str:
+    if t in ("INTEGER", "BIGINT", "TINYINT"):
+        return _int(_cell(name), t)
+    if t in ("FLOAT", "DOUBLE"):
+        return _dec(_cell(name), t)
+    return _cell(name)
+
+
+def _records_cte(name: str, target: str, cols: dict[str, str], required: tuple, other: bool,
+                 where: str = "") -> str:
+    sel = ", ".join(f"{_typed(c, t)} AS {c}" for c, t in cols.items())
+    req = " AND ".join(f"coalesce({_cell(c)}, '') <> ''" for c in required) or "TRUE"
+    oth = f", {_other(list(cols))} AS other" if other else ""
+    return f"""{name} AS (
+  SELECT m.meta_path, m.change_set_id, m.cancer_study_identifier, m.genetic_alteration_type, m.line_no,
+         {sel}{oth}
+  FROM ({_matrix(target, where)}) m
+  WHERE len(m.cells) = len(m.hdr) AND {req})"""
+
+
+TIMELINE_TYPES = {"patient_id": "VARCHAR", "start_date": "BIGINT", "stop_date": "BIGINT", "event_type": "VARCHAR",
+                  "sample_id": "VARCHAR", "style_shape": "VARCHAR", "style_color": "VARCHAR"}
+TIMELINE = _records_cte("timeline", "clinical_timeline", TIMELINE_TYPES, ("patient_id",), True)
+
+SV_TYPES = {
+    "sample_id": "VARCHAR", "sv_status": "VARCHAR", "site1_hugo_symbol": "VARCHAR",
+    "site1_ensembl_transcript_id": "VARCHAR", "site1_entrez_gene_id": "INTEGER", "site1_region_number": "BIGINT",
+    "site1_region": "VARCHAR", "site1_chromosome": "VARCHAR", "site1_contig": "VARCHAR", "site1_position": "BIGINT",
+    "site1_description": "VARCHAR", "site2_hugo_symbol": "VARCHAR", "site2_ensembl_transcript_id": "VARCHAR",
+    "site2_entrez_gene_id": "INTEGER", "site2_region_number": "BIGINT", "site2_region": "VARCHAR",
+    "site2_chromosome": "VARCHAR", "site2_contig": "VARCHAR", "site2_position": "BIGINT",
+    "site2_description": "VARCHAR", "site2_effect_on_frame": "VARCHAR", "ncbi_build": "VARCHAR", "class": "VARCHAR",
+    "tumor_split_read_count": "BIGINT", "tumor_paired_end_read_count": "BIGINT", "event_info": "VARCHAR",
+    "connection_type": "VARCHAR", "breakpoint_type": "VARCHAR", "annotation": "VARCHAR", "dna_support": "VARCHAR",
+    "rna_support": "VARCHAR", "sv_length": "BIGINT", "normal_read_count": "BIGINT", "tumor_read_count": "BIGINT",
+    "normal_variant_count": "BIGINT", "tumor_variant_count": "BIGINT", "normal_paired_end_read_count": "BIGINT",
+    "normal_split_read_count": "BIGINT", "comments": "VARCHAR",
+}
+SV = _records_cte("sv", "structural_variant", SV_TYPES, ("sample_id", "sv_status", "ncbi_build"), True)
+
+MUTSIG_TYPES = {"rank": "BIGINT", "gene": "VARCHAR", "n": "BIGINT", "n_total": "BIGINT", "p": "DOUBLE",
+                "q": "DOUBLE"}
+MUTSIG = _records_cte("mutsig", "mutsig", MUTSIG_TYPES, ("rank", "gene"), False,
+                      "AND len(list_distinct(list_transform(b.hdr, lambda h: replace(lower(h), '.', '_'))))"
+                      " = len(b.hdr)")
+
+SEGMENT_TYPES = {"id": "VARCHAR", "chrom": "VARCHAR", "loc_start": "BIGINT", "loc_end": "BIGINT",
+                 "num_mark": "INTEGER", "seg_mean": "FLOAT"}
+SEGMENTS = _records_cte("segments", "copy_number_alteration_segmented", SEGMENT_TYPES, ("id",), False)
+
+GISTIC_TYPES = {"chromosome": "VARCHAR", "peak_start": "BIGINT", "peak_end": "BIGINT", "genes_in_region": "VARCHAR",
+                "amp": "FLOAT", "q_value": "DOUBLE"}
+GISTIC = _records_cte("gistic", "gistic", GISTIC_TYPES, ("chromosome",), False)
+
+DISCRETE_LONG = _records_cte("discrete_long", "copy_number_alteration_discrete",
+                             {"hugo_symbol": "VARCHAR", "entrez_gene_id": "INTEGER", "sample_id": "VARCHAR",
+                              "value": "VARCHAR"}, (), False, "AND r.datatype = 'DISCRETE_LONG'")
+
+DISCRETE = f"""discrete AS (
+  SELECT meta_path, change_set_id, cancer_study_identifier, line_no, position::INTEGER AS position,
+         coalesce(hugo_symbol, '') AS hugo_symbol, {_int("entrez_text")} AS entrez_gene_id, sample_id,
+         {_int("cell")}::TINYINT AS value
+  FROM discrete_wide WHERE cell <> 'NA' AND {_int("cell")} BETWEEN -2 AND 2
+  UNION ALL
+  SELECT meta_path, change_set_id, cancer_study_identifier, line_no, 0, hugo_symbol, entrez_gene_id, sample_id,
+         {_int("value")}::TINYINT
+  FROM discrete_long WHERE {_int("value")} BETWEEN -2 AND 2)"""
+
+MAF_INTS = {"entrez_gene_id": "INTEGER", "start_position": "BIGINT", "end_position": "BIGINT",
+            "t_alt_count": "INTEGER", "t_ref_count": "INTEGER", "n_alt_count": "INTEGER", "n_ref_count": "INTEGER"}
+MAF_ORDER = ["hugo_symbol", "entrez_gene_id", "center", "ncbi_build", "chromosome", "start_position", "end_position",
+             "strand", "variant_classification", "variant_type", "reference_allele", "tumor_seq_allele1",
+             "tumor_seq_allele2", "dbsnp_rs", "tumor_sample_barcode", "matched_norm_sample_barcode",
+             "mutation_status", "validation_status", "sequencer", "hgvsp_short", "t_alt_count", "t_ref_count",
+             "n_alt_count", "n_ref_count"]
+MAF_NEEDED = ["hugo_symbol", "ncbi_build", "chromosome", "variant_classification", "reference_allele",
+              "tumor_seq_allele2", "tumor_sample_barcode", "hgvsp_short"]
+MAF = "maf AS (\n  SELECT r.meta_path, r.change_set_id, r.cancer_study_identifier, c.line_no,\n         " + ", ".join(
+    (_int(_na_blank(f"c.{col}"), MAF_INTS[col]) if col in MAF_INTS else _na_blank(f"c.{col}")) + f" AS {col}"
+    for col in MAF_ORDER) + """,
+         CASE WHEN c.annotation_note IS NOT NULL THEN map(['annotation_note'], [c.annotation_note])
+              ELSE map([]::VARCHAR[], []::VARCHAR[]) END AS other
+  FROM mutation_calls c JOIN routed r ON r.data_path = c.file_path
+  WHERE r.target = 'maf' AND """ + " AND ".join(f"c.{col} IS NOT NULL" for col in MAF_NEEDED) + ")"
+
+SAMPLE_VALUES = "sample_values AS (" + CLINICAL_VALUES("clinical_sample_attributes_values", True, True) + ")"
+PATIENT_VALUES = "patient_values AS (" + CLINICAL_VALUES("clinical_patient_attributes_values", False, True) + ")"
+STAGED = BASE + [ROUTES, LINES]
+
+LOAD_MUTATION_CALLS = statement(BASE + [ROUTES, MAF], "SELECT meta_path, line_no, " + ", ".join(MAF_ORDER)
+                                + ", other FROM maf")
+LOAD_TIMELINE_EVENTS = statement(STAGED + [TIMELINE], "SELECT meta_path, line_no, " + ", ".join(TIMELINE_TYPES)
+                                 + ", other FROM timeline")
+LOAD_STRUCTURAL_VARIANTS = statement(STAGED + [SV], """SELECT meta_path, line_no, sample_id, sv_status,
+       site1_hugo_symbol, site1_entrez_gene_id, site1_chromosome, site1_position, site2_hugo_symbol,
+       site2_entrez_gene_id, site2_chromosome, site2_position, site2_effect_on_frame, ncbi_build, class,
+       tumor_split_read_count, tumor_paired_end_read_count, event_info, dna_support, rna_support, sv_length,
+       comments, other FROM sv""")
+LOAD_MUTSIG_GENES = statement(STAGED + [MUTSIG], """SELECT meta_path, line_no, rank, gene, n, n_total, p, q
+FROM mutsig WHERE rank IS NOT NULL""")
+LOAD_CNA_DISCRETE = statement(STAGED + [GENE_MATRIX_ROWS("copy_number_alteration_discrete", "discrete_wide",
+                                                         "AND r.datatype = 'DISCRETE'"), DISCRETE_LONG, DISCRETE],
+                              """SELECT meta_path, line_no, position, hugo_symbol, entrez_gene_id, sample_id, value
+FROM discrete""")
+
+RECURRENT_PROTEIN_CHANGES = statement(BASE + [ROUTES, MAF], """SELECT hugo_symbol, hgvsp_short,
+       count(DISTINCT (cancer_study_identifier, tumor_sample_barcode)) AS samples,
+       count(DISTINCT cancer_study_identifier) AS studies
+FROM maf GROUP BY hugo_symbol, hgvsp_short HAVING count(DISTINCT (cancer_study_identifier, tumor_sample_barcode)) >= 2""")
+
+CNA_ALTERATION_FREQUENCY = statement(
+    STAGED + [GENE_MATRIX_ROWS("copy_number_alteration_discrete", "discrete_wide", "AND r.datatype = 'DISCRETE'"),
+              DISCRETE_LONG, DISCRETE],
+    """SELECT cancer_study_identifier, hugo_symbol, count(DISTINCT sample_id) AS profiled,
+       count(DISTINCT sample_id) FILTER (WHERE value = 2) AS amplified,
+       count(DISTINCT sample_id) FILTER (WHERE value = -2) AS deleted
+FROM discrete GROUP BY ALL""")
+
+EXPRESSION_GENE_STATS = statement(STAGED + [GENE_MATRIX_ROWS("mrna_expression")], f"""
+SELECT meta_path, genetic_alteration_type, coalesce(hugo_symbol, '') AS hugo_symbol, count(*) AS n,
+       avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min_value, max(v) AS max_value
+FROM (SELECT *, {_dec("cell")}::DOUBLE AS v FROM melted WHERE cell <> 'NA')
+WHERE v IS NOT NULL GROUP BY ALL""")
+
+EXPRESSION_ZSCORES = statement(STAGED + [GENE_MATRIX_ROWS("mrna_expression")], f"""
+SELECT meta_path, line_no, sample_id, hugo_symbol,
+       CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE (v - mu) / sd END AS z
+FROM (SELECT meta_path, line_no, sample_id, coalesce(hugo_symbol, '') AS hugo_symbol, v,
+             avg(v) OVER (PARTITION BY meta_path, coalesce(hugo_symbol, '')) AS mu,
+             stddev_samp(v) OVER (PARTITION BY meta_path, coalesce(hugo_symbol, '')) AS sd
+      FROM (SELECT *, {_dec("cell")}::DOUBLE AS v FROM melted WHERE cell <> 'NA')
+      WHERE v IS NOT NULL AND genetic_alteration_type = 'MRNA_EXPRESSION')""")
+
+TREATMENT_SPANS = statement(STAGED + [TIMELINE], """SELECT meta_path, patient_id, coalesce(other['AGENT'], '') AS agent,
+       count(*) AS events, min(start_date) AS first_start,
+       sum(stop_date - start_date) FILTER (WHERE start_date IS NOT NULL AND stop_date IS NOT NULL) AS treated_days,
+       count(*) FILTER (WHERE stop_date IS NULL) AS open_events
+FROM timeline WHERE event_type = 'TREATMENT' GROUP BY ALL""")
+
+FRACTION_GENOME_ALTERED = statement(STAGED + [SEGMENTS], """SELECT meta_path, id, sum(loc_end - loc_start) AS measured,
+       sum(CASE WHEN abs(seg_mean) >= 0.2::FLOAT THEN loc_end - loc_start ELSE 0 END) AS altered,
+       sum(CASE WHEN abs(seg_mean) >= 0.2::FLOAT THEN loc_end - loc_start ELSE 0 END) / sum(loc_end - loc_start)
+         AS fraction
+FROM segments WHERE loc_start IS NOT NULL AND loc_end IS NOT NULL AND seg_mean IS NOT NULL AND loc_end > loc_start
+GROUP BY ALL""")
+
+GISTIC_PEAK_GENES = statement(STAGED + [GISTIC], f"""SELECT DISTINCT meta_path, line_no, trim(g, {WS}) AS gene,
+       genetic_alteration_type, chromosome, peak_start, peak_end, q_value
+FROM gistic, unnest(string_split(genes_in_region, ',')) t(g)
+WHERE genes_in_region IS NOT NULL AND trim(g, {WS}) <> ''""")
+
+GENERIC_ASSAY_NUMERIC_VALUES = statement(STAGED + [FIRST_COLUMN_ROWS("generic_assay")], f"""
+SELECT meta_path, line_no, position::INTEGER AS position, row_id AS entity_stable_id, name AS sample_id,
+       CASE WHEN starts_with(cell, '>') THEN '>' WHEN starts_with(cell, '<') THEN '<' ELSE '' END AS qualifier,
+       {_dec("CASE WHEN starts_with(cell, '>') OR starts_with(cell, '<') THEN substr(cell, 2) ELSE cell END",
+             "DOUBLE")} AS number
+FROM melted WHERE cell <> 'NA' AND name NOT IN ('NAME', 'DESCRIPTION', 'URL', '')""")
+
+PROTEIN_REFERENCE_PARTS = statement(STAGED + [FIRST_COLUMN_ROWS("protein_level")], """
+SELECT ref AS composite_element_ref, list_filter(string_split(split_part(ref, '|', 1), ' '), lambda x: x <> '') AS genes,
+       CASE WHEN strpos(ref, '|') > 0 THEN substr(ref, strpos(ref, '|') + 1) ELSE '' END AS antibody
+FROM (SELECT DISTINCT row_id AS ref FROM melted WHERE cell <> 'NA')""")
+
+STRUCTURAL_VARIANT_PARTNERS = statement(STAGED + [SV], """SELECT site1_hugo_symbol, site2_hugo_symbol,
+       count(DISTINCT (cancer_study_identifier, sample_id)) AS samples, count(*) AS events
+FROM sv GROUP BY ALL""")
+
+SAMPLES_WITHOUT_MUTATION_DATA = statement(STAGED + [MAF, SAMPLE_VALUES], """
+SELECT DISTINCT s.change_set_id, s.cancer_study_identifier, s.sample_id FROM sample_values s
+WHERE EXISTS (SELECT 1 FROM maf m WHERE m.change_set_id = s.change_set_id
+                AND m.cancer_study_identifier = s.cancer_study_identifier)
+  AND NOT EXISTS (SELECT 1 FROM maf m WHERE m.change_set_id = s.change_set_id
+                    AND m.cancer_study_identifier = s.cancer_study_identifier AND m.tumor_sample_barcode = s.sample_id)""")
+
+CASE_LIST_GAPS = statement(STAGED + [SAMPLE_VALUES], f"""
+SELECT DISTINCT c.meta_path, c.item AS sample_id
+FROM (SELECT meta_path, change_set_id, cancer_study_identifier,
+             trim(unnest(string_split(coalesce(props['case_list_ids'], ''), chr(9))), {WS}) AS item
+      FROM manifest WHERE is_case_list) c
+WHERE c.item <> '' AND NOT EXISTS (
+  SELECT 1 FROM sample_values s WHERE s.change_set_id = c.change_set_id
+    AND s.cancer_study_identifier = c.cancer_study_identifier AND s.sample_id = c.item)""")
+
+MERGE_CLINICAL_VALUES = statement(STAGED + [PATIENT_VALUES], """
+SELECT v.cancer_study_identifier, v.patient_id, v.attribute,
+       arg_max(v.value, (f.finished_at, v.change_set_id, v.line_no, v.meta_path)) AS value,
+       arg_max(v.change_set_id, (f.finished_at, v.change_set_id, v.line_no, v.meta_path)) AS change_set_id
+FROM patient_values v
+JOIN (SELECT change_set_id, min(logged_at) AS finished_at FROM change_set_log
+      WHERE status = 'FINISHED_STAGING' GROUP BY change_set_id) f USING (change_set_id)
+GROUP BY ALL""")
+
+EXPORT_EXPRESSION_MATRIX = statement(STAGED + [GENE_MATRIX_ROWS("mrna_expression")], f"""
+SELECT meta_path, hugo_symbol, min(entrez) AS entrez_gene_id,
+       map_from_entries(list({{'key': sample_id, 'value': v}})) AS values
+FROM (SELECT meta_path, coalesce(hugo_symbol, '') AS hugo_symbol, sample_id,
+             min({_int("entrez_text")}) AS entrez, arg_min({_dec("cell")}, line_no) AS v
+      FROM melted WHERE cell <> 'NA' GROUP BY ALL)
+GROUP BY ALL""")
+
+CLINICAL_ATTRIBUTE_COMPLETENESS = statement(STAGED, """
+SELECT r.meta_path, a.attribute, coalesce(e.entities, 0) AS entities, coalesce(f.filled, 0) AS filled,
+       CASE WHEN coalesce(e.entities, 0) > 0 THEN coalesce(f.filled, 0) / e.entities END AS fraction
+FROM routed r
+JOIN headers h ON h.file_path = r.data_path
+JOIN LATERAL (SELECT i, string_split(h.header, chr(9))[i] AS attribute
+              FROM range(1, len(string_split(h.header, chr(9))) + 1) t(i)) a ON TRUE
+LEFT JOIN (SELECT file_path, count(*) AS entities FROM body GROUP BY file_path) e ON e.file_path = r.data_path
+LEFT JOIN (SELECT file_path, i, count(*) AS filled FROM body, range(1, len(cells) + 1) t(i)
+           WHERE cells[i] NOT IN ('NA', '[Not Available]', '[Not Applicable]', '') GROUP BY ALL) f
+       ON f.file_path = r.data_path AND f.i = a.i
+WHERE r.target IN ('clinical_patient_attributes_values', 'clinical_sample_attributes_values')
+  AND a.attribute NOT IN ('PATIENT_ID', 'SAMPLE_ID')
+  AND list_position(string_split(h.header, chr(9)), a.attribute) = a.i""")
+
 # Query name -> reference statement.
 REFERENCE_SQL = {
     "parse_meta_properties": PARSE_META_PROPERTIES,
@@ -360,4 +594,24 @@ REFERENCE_SQL = {
     "stalled_change_sets": STALLED_CHANGE_SETS,
     "latest_change_set_per_study": LATEST_CHANGE_SET_PER_STUDY,
     "resolve_call_genes": RESOLVE_CALL_GENES,
+    "load_mutation_calls": LOAD_MUTATION_CALLS,
+    "load_timeline_events": LOAD_TIMELINE_EVENTS,
+    "load_structural_variants": LOAD_STRUCTURAL_VARIANTS,
+    "load_mutsig_genes": LOAD_MUTSIG_GENES,
+    "load_cna_discrete": LOAD_CNA_DISCRETE,
+    "recurrent_protein_changes": RECURRENT_PROTEIN_CHANGES,
+    "cna_alteration_frequency": CNA_ALTERATION_FREQUENCY,
+    "expression_gene_stats": EXPRESSION_GENE_STATS,
+    "expression_zscores": EXPRESSION_ZSCORES,
+    "treatment_spans": TREATMENT_SPANS,
+    "fraction_genome_altered": FRACTION_GENOME_ALTERED,
+    "gistic_peak_genes": GISTIC_PEAK_GENES,
+    "generic_assay_numeric_values": GENERIC_ASSAY_NUMERIC_VALUES,
+    "protein_reference_parts": PROTEIN_REFERENCE_PARTS,
+    "structural_variant_partners": STRUCTURAL_VARIANT_PARTNERS,
+    "samples_without_mutation_data": SAMPLES_WITHOUT_MUTATION_DATA,
+    "case_list_gaps": CASE_LIST_GAPS,
+    "merge_clinical_values": MERGE_CLINICAL_VALUES,
+    "export_expression_matrix": EXPORT_EXPRESSION_MATRIX,
+    "clinical_attribute_completeness": CLINICAL_ATTRIBUTE_COMPLETENESS,
 }
