@@ -39,6 +39,8 @@ def dirty(spark, tmp_path_factory):
                                          "datatype: Q-VALUE\ndata_filename: mutsig.tsv\n"),
         (f"{base}/meta_odd.txt", CS1, "cancer_study_identifier: demo\ngenetic_alteration_type: MRNA_EXPRESSION\n"
                                       "datatype: DISCRETE\ndata_filename: odd.tsv\n"),
+        (f"{base}/meta_seg.txt", CS1, "cancer_study_identifier: demo\ngenetic_alteration_type: COPY_NUMBER_ALTERATION\n"
+                                      "datatype: SEG\ndata_filename: seg.tsv\n"),
         (f"{base}/meta_gone.txt", CS1, "cancer_study_identifier: demo\ngenetic_alteration_type: MUTSIG\n"
                                        "datatype: Q-VALUE\ndata_filename: gone.tsv\n"),
     ]
@@ -47,6 +49,8 @@ def dirty(spark, tmp_path_factory):
         "timeline.tsv": [f"PATIENT_ID{T}START_DATE{T}STOP_DATE{T}EVENT_TYPE{T}AGENT",
                          f"P1{T}-5{T}NA{T}TREATMENT{T}x", f"P1{T}1{T}2", f"{T}3{T}4{T}STATUS{T}y"],
         "mutsig.tsv": [f"rank{T}gene{T}N{T}n{T}p{T}q", f"1{T}GA{T}4{T}900{T}0.001{T}0.02"],
+        "seg.tsv": [f"ID{T}chrom{T}loc.start{T}loc.end{T}num.mark{T}seg.mean", f"S1{T}X{T}10{T}3000000000{T}12{T}-0.5",
+                    f"S1{T}chr1{T}0{T}1000{T}3{T}0.1", f"S1{T}1{T}50{T}40{T}NA{T}0.9", f"{T}1{T}1{T}2{T}1{T}1"],
     }
     lines += [(f"{base}/{name}", i + 1, text) for name, rows in files.items() for i, text in enumerate(rows)]
     write_area(spark, root, [(meta, lines, maf)], staged_log(CS1))
@@ -80,3 +84,13 @@ def test_loads_leave_out_rejected_rows(dirty):
     assert dirty.mutsig_genes().count() == 0
     calls = dirty.mutation_calls().collect()
     assert len(calls) == 1 and calls[0].t_alt_count is None
+
+
+def test_segments_and_fraction_altered(dirty):
+    segs = sorted((r.id, r.chrom, r.loc_start, r.loc_end, r.num_mark) for r in dirty.cna_segments().collect())
+    assert segs == [("S1", "1", 50, 40, None), ("S1", "X", 10, 3000000000, 12), ("S1", "chr1", 0, 1000, 3)]
+    from studyload.plans import analysis
+    from pyspark.sql import functions as F
+    spark = dirty.inputs.spark
+    frac = analysis.fraction_genome_altered(spark, dirty.inputs.root).collect()
+    assert [(r.id, r.measured, r.altered) for r in frac] == [("S1", 2999999990 + 1000, 2999999990)]
