@@ -567,6 +567,211 @@ WHERE r.target IN ('clinical_patient_attributes_values', 'clinical_sample_attrib
   AND a.attribute NOT IN ('PATIENT_ID', 'SAMPLE_ID')
   AND list_position(string_split(h.header, chr(9)), a.attribute) = a.i""")
 
+
+# ---------------------------------------------------------------- publishing
+def _definitions_cte(name: str, target: str) -> str:
+    """Clinical attribute definitions of one target, with their manifest lineage."""
+    first = ", ".join(
+        f"max(CASE WHEN l.line_no = {i} THEN trim({'ltrim(l.text, ' + repr('#') + ')' if i < 5 else 'l.text'}, {WS}) END)"
+        f" AS l{i}" for i in range(1, 6))
+    return f"""{name}_lines AS (
+  SELECT r.meta_path, r.change_set_id, r.cancer_study_identifier, {first}
+  FROM routed r JOIN lines l ON l.file_path = r.data_path
+  WHERE r.target = '{target}' AND l.line_no <= 5 GROUP BY ALL),
+{name} AS (
+  SELECT meta_path, change_set_id, cancer_study_identifier, a5[i] AS attribute, a1[i] AS name,
+         a2[i] AS description, a3[i] AS type, {_int("a4[i]", "BIGINT")} AS priority
+  FROM (SELECT *, string_split(l1, chr(9)) AS a1, string_split(l2, chr(9)) AS a2, string_split(l3, chr(9)) AS a3,
+               string_split(l4, chr(9)) AS a4, string_split(l5, chr(9)) AS a5 FROM {name}_lines
+        WHERE coalesce(l1, '') <> '' AND coalesce(l2, '') <> '' AND coalesce(l3, '') <> ''
+          AND coalesce(l4, '') <> '' AND coalesce(l5, '') <> ''),
+       unnest(range(1, len(a5) + 1)) t(i)
+  WHERE len(a1) = len(a5) AND len(a2) = len(a5) AND len(a3) = len(a5) AND len(a4) = len(a5)
+    AND a5[i] NOT IN ('PATIENT_ID', 'SAMPLE_ID'))"""
+
+
+PUBLISH = [
+    """ord AS (
+  SELECT change_set_id, row_number() OVER (ORDER BY min(logged_at), change_set_id) AS seq
+  FROM change_set_log WHERE status = 'FINISHED_STAGING' GROUP BY change_set_id)""",
+    """cancer_types AS (
+  SELECT r.change_set_id, o.seq, coalesce(list_extract(string_split(l.text, chr(9)), 1), '') AS type_of_cancer_id,
+         coalesce(list_extract(string_split(l.text, chr(9)), 2), '') AS name,
+         coalesce(list_extract(string_split(l.text, chr(9)), 3), '') AS dedicated_color,
+         coalesce(list_extract(string_split(l.text, chr(9)), 4), '') AS short_name,
+         coalesce(list_extract(string_split(l.text, chr(9)), 5), '') AS parent
+  FROM lines l JOIN routed r ON r.data_path = l.file_path JOIN ord o ON o.change_set_id = r.change_set_id
+  WHERE r.target = 'cancer_type' AND NOT starts_with(l.text, '#') AND l.text <> ''),
+pub_cancer_types AS (
+  SELECT * FROM cancer_types c
+  WHERE c.seq = (SELECT min(seq) FROM cancer_types x WHERE x.type_of_cancer_id = c.type_of_cancer_id))""",
+    """study_rows AS (
+  SELECT m.*, o.seq FROM manifest m JOIN ord o USING (change_set_id) WHERE map_contains(m.other, 'type_of_cancer')),
+studies AS (
+  SELECT cancer_study_identifier, min(seq) AS seq, arg_min(other, (seq, meta_path)) AS other
+  FROM study_rows GROUP BY cancer_study_identifier),
+pub_studies AS (
+  SELECT s.*, row_number() OVER (ORDER BY seq, cancer_study_identifier) AS cancer_study_id FROM studies s)""",
+    PATIENT_VALUES,
+    """pv AS (
+  SELECT v.*, o.seq, s.cancer_study_id FROM patient_values v JOIN ord o USING (change_set_id)
+  JOIN pub_studies s ON s.cancer_study_identifier = v.cancer_study_identifier AND s.seq <= o.seq),
+pub_patients AS (
+  SELECT *, row_number() OVER (ORDER BY seq, cancer_study_id, stable_id) AS internal_id
+  FROM (SELECT cancer_study_id, patient_id AS stable_id, min(seq) AS seq FROM pv GROUP BY ALL)),
+pv_resolved AS (
+  SELECT v.*, p.internal_id FROM pv v JOIN pub_patients p
+    ON p.cancer_study_id = v.cancer_study_id AND p.stable_id = v.patient_id AND p.seq <= v.seq),
+pub_patient_values AS (
+  SELECT DISTINCT internal_id, attribute AS attr_id, value AS attr_value FROM pv_resolved v
+  WHERE seq = (SELECT min(seq) FROM pv_resolved x WHERE x.internal_id = v.internal_id AND x.attribute = v.attribute))""",
+    _definitions_cte("patient_defs", "clinical_patient_attributes"),
+    _definitions_cte("sample_defs", "clinical_sample_attributes"),
+    """pub_attribute_meta AS (
+  SELECT d.attribute AS attr_id, arg_min(d.name, (o.seq, d.meta_path)) AS display_name,
+         arg_min(d.description, (o.seq, d.meta_path)) AS description,
+         arg_min(d.type, (o.seq, d.meta_path)) AS datatype, kind AS patient_attribute,
+         arg_min(d.priority, (o.seq, d.meta_path)) AS priority, s.cancer_study_id,
+         min(o.seq) AS seq
+  FROM (SELECT *, 1 AS kind FROM patient_defs UNION ALL SELECT *, 0 AS kind FROM sample_defs) d
+  JOIN ord o USING (change_set_id)
+  JOIN pub_studies s ON s.cancer_study_identifier = d.cancer_study_identifier AND s.seq <= o.seq
+  GROUP BY d.attribute, kind, s.cancer_study_id)""",
+    SAMPLE_VALUES,
+    """sv AS (
+  SELECT v.*, o.seq, p.internal_id AS patient_internal_id FROM sample_values v JOIN ord o USING (change_set_id)
+  JOIN pub_studies s ON s.cancer_study_identifier = v.cancer_study_identifier AND s.seq <= o.seq
+  JOIN pub_patients p ON p.cancer_study_id = s.cancer_study_id AND p.stable_id = v.patient_id AND p.seq <= o.seq),
+samples AS (
+  SELECT patient_internal_id AS patient_id, sample_id AS stable_id, min(seq) AS seq FROM sv GROUP BY ALL),
+pub_samples AS (
+  SELECT s.*, (SELECT min(v.value) FROM sv v WHERE v.patient_internal_id = s.patient_id AND v.sample_id = s.stable_id
+                 AND v.seq = s.seq AND v.attribute = 'SAMPLE_TYPE') AS sample_type,
+         row_number() OVER (ORDER BY s.seq, s.patient_id, s.stable_id) AS internal_id
+  FROM samples s),
+sv_resolved AS (
+  SELECT v.*, s.internal_id FROM sv v JOIN pub_samples s
+    ON s.patient_id = v.patient_internal_id AND s.stable_id = v.sample_id AND s.seq <= v.seq),
+pub_sample_values AS (
+  SELECT DISTINCT internal_id, attribute AS attr_id, value AS attr_value FROM sv_resolved v
+  WHERE seq = (SELECT min(seq) FROM sv_resolved x WHERE x.internal_id = v.internal_id AND x.attribute = v.attribute))""",
+    """profile_rows AS (
+  SELECT m.*, o.seq, s.cancer_study_id FROM manifest m JOIN ord o USING (change_set_id)
+  JOIN pub_studies s ON s.cancer_study_identifier = m.cancer_study_identifier AND s.seq <= o.seq
+  WHERE m.genetic_alteration_type <> '' AND m.datatype <> '' AND m.stable_id <> ''
+    AND map_contains(m.other, 'profile_name') AND m.genetic_alteration_type NOT IN ('CLINICAL', 'CANCER_TYPE')),
+pub_profiles AS (
+  SELECT *, row_number() OVER (ORDER BY seq, cancer_study_id, stable_id) AS genetic_profile_id
+  FROM (SELECT cancer_study_id, stable_id, min(seq) AS seq,
+               arg_min(genetic_alteration_type, (seq, meta_path)) AS genetic_alteration_type,
+               arg_min(datatype, (seq, meta_path)) AS datatype, arg_min(other, (seq, meta_path)) AS other
+        FROM profile_rows GROUP BY cancer_study_id, stable_id))""",
+    MAF,
+    """sample_keys AS (
+  SELECT p.cancer_study_id, s.stable_id AS barcode, s.internal_id AS sample_id, s.seq AS sample_seq
+  FROM pub_samples s JOIN pub_patients p ON p.internal_id = s.patient_id),
+calls AS (
+  SELECT c.*, o.seq, st.cancer_study_id, k.sample_id AS sample_internal_id
+  FROM maf c JOIN ord o USING (change_set_id)
+  JOIN pub_studies st ON st.cancer_study_identifier = c.cancer_study_identifier AND st.seq <= o.seq
+  JOIN sample_keys k ON k.cancer_study_id = st.cancer_study_id AND k.barcode = c.tumor_sample_barcode
+   AND k.sample_seq <= o.seq),
+calls_genes AS (
+  SELECT c.*, g.entrez_gene_id AS gene FROM calls c
+  LEFT JOIN gene_catalog g ON g.entrez_gene_id = c.entrez_gene_id OR g.hugo_gene_symbol = c.hugo_symbol),
+event_calls AS (
+  SELECT *, min(seq) OVER (PARTITION BY gene, chromosome, start_position, end_position, reference_allele,
+                                        variant_classification) AS first_seq FROM calls_genes),
+pub_events AS (
+  SELECT *, row_number() OVER (ORDER BY seq, entrez_gene_id NULLS FIRST, chr NULLS FIRST,
+                                        start_position NULLS FIRST, end_position NULLS FIRST,
+                                        reference_allele NULLS FIRST, mutation_type NULLS FIRST) AS mutation_event_id
+  FROM (SELECT gene AS entrez_gene_id, chromosome AS chr, start_position, end_position, reference_allele,
+               variant_classification AS mutation_type, min(seq) AS seq,
+               min(tumor_seq_allele1) FILTER (WHERE seq = first_seq) AS tumor_seq_allele,
+               min(ncbi_build) FILTER (WHERE seq = first_seq) AS ncbi_build,
+               min(strand) FILTER (WHERE seq = first_seq) AS strand,
+               min(variant_type) FILTER (WHERE seq = first_seq) AS variant_type,
+               min(dbsnp_rs) FILTER (WHERE seq = first_seq) AS db_snp_rs
+        FROM event_calls GROUP BY ALL))""",
+    """mutation_rows AS (
+  SELECT e.mutation_event_id, p.genetic_profile_id, c.sample_internal_id AS sample_id, c.gene AS entrez_gene_id,
+         c.center, c.sequencer, c.mutation_status, c.validation_status, c.tumor_seq_allele1, c.tumor_seq_allele2,
+         c.matched_norm_sample_barcode, c.t_alt_count AS tumor_alt_count, c.t_ref_count AS tumor_ref_count,
+         c.n_alt_count AS normal_alt_count, c.n_ref_count AS normal_ref_count, c.hgvsp_short AS amino_acid_change,
+         c.seq, c.change_set_id
+  FROM calls_genes c
+  JOIN pub_events e ON e.entrez_gene_id IS NOT DISTINCT FROM c.gene AND e.chr IS NOT DISTINCT FROM c.chromosome
+   AND e.start_position IS NOT DISTINCT FROM c.start_position AND e.end_position IS NOT DISTINCT FROM c.end_position
+   AND e.reference_allele IS NOT DISTINCT FROM c.reference_allele
+   AND e.mutation_type IS NOT DISTINCT FROM c.variant_classification
+  JOIN manifest m ON m.meta_path = c.meta_path
+  JOIN pub_profiles p ON p.cancer_study_id = c.cancer_study_id AND p.genetic_alteration_type = m.genetic_alteration_type
+   AND p.datatype = m.datatype AND p.stable_id = m.stable_id AND p.seq <= c.seq),
+pub_mutations AS (
+  SELECT * FROM mutation_rows m
+  WHERE seq = (SELECT min(seq) FROM mutation_rows x WHERE x.mutation_event_id = m.mutation_event_id
+                 AND x.genetic_profile_id = m.genetic_profile_id AND x.sample_id = m.sample_id))""",
+]
+PUBLISH_CTES = STAGED + PUBLISH
+
+PUBLISH_CANCER_TYPES = statement(STAGED + PUBLISH[:2], """SELECT type_of_cancer_id, name, dedicated_color, short_name,
+       parent FROM pub_cancer_types""")
+PUBLISH_PATIENTS = statement(PUBLISH_CTES, "SELECT internal_id, stable_id, cancer_study_id FROM pub_patients")
+PUBLISH_PATIENT_VALUES = statement(PUBLISH_CTES, "SELECT internal_id, attr_id, attr_value FROM pub_patient_values")
+PUBLISH_PATIENT_ATTRIBUTE_META = statement(PUBLISH_CTES, """SELECT attr_id, display_name, description, datatype,
+       patient_attribute, priority, cancer_study_id FROM pub_attribute_meta WHERE patient_attribute = 1""")
+PUBLISH_SAMPLE_ATTRIBUTE_META = statement(PUBLISH_CTES, """SELECT attr_id, display_name, description, datatype,
+       patient_attribute, priority, cancer_study_id FROM pub_attribute_meta WHERE patient_attribute = 0""")
+PUBLISH_SAMPLES = statement(PUBLISH_CTES, "SELECT internal_id, stable_id, sample_type, patient_id FROM pub_samples")
+PUBLISH_SAMPLE_VALUES = statement(PUBLISH_CTES, "SELECT internal_id, attr_id, attr_value FROM pub_sample_values")
+PUBLISH_PROFILES = statement(PUBLISH_CTES, """SELECT genetic_profile_id, stable_id, cancer_study_id,
+       genetic_alteration_type, coalesce(other['generic_assay_type'], '') AS generic_assay_type, datatype,
+       other['profile_name'] AS name, coalesce(other['description'], '') AS description,
+       CASE WHEN other['show_profile_in_analysis_tab'] = 'true' THEN 1 ELSE 0 END AS show_profile_in_analysis_tab,
+       coalesce(other['pivot_threshold'], '') AS pivot_threshold, coalesce(other['sort_order'], '') AS sort_order,
+       coalesce(other['patient_level'], '') AS patient_level FROM pub_profiles""")
+PUBLISH_MUTATION_EVENTS = statement(PUBLISH_CTES, """SELECT mutation_event_id, entrez_gene_id, chr, start_position,
+       end_position, reference_allele, tumor_seq_allele, 'MUTATED' AS protein_change, mutation_type, ncbi_build,
+       strand, variant_type, db_snp_rs, NULL::VARCHAR AS db_snp_val_status, 1 AS canonical_transcript,
+       '' AS keyword FROM pub_events""")
+PUBLISH_MUTATIONS = statement(PUBLISH_CTES, """SELECT mutation_event_id, genetic_profile_id, sample_id, entrez_gene_id,
+       center, sequencer, mutation_status, validation_status, tumor_seq_allele1, tumor_seq_allele2,
+       matched_norm_sample_barcode, tumor_alt_count, tumor_ref_count, normal_alt_count, normal_ref_count,
+       amino_acid_change FROM pub_mutations""")
+_MUT_STUDY = """muts AS (
+  SELECT m.*, p.cancer_study_id FROM pub_mutations m JOIN pub_samples s ON s.internal_id = m.sample_id
+  JOIN pub_patients p ON p.internal_id = s.patient_id)"""
+PATIENTS_PER_ATTRIBUTE_VALUE = statement(PUBLISH_CTES, """SELECT s.cancer_study_identifier, v.attr_id, v.attr_value,
+       count(DISTINCT v.internal_id) AS patients
+FROM pub_patient_values v JOIN pub_patients p USING (internal_id)
+JOIN pub_studies s ON s.cancer_study_id = p.cancer_study_id GROUP BY ALL""")
+MUTATED_SAMPLES_PER_GENE = statement(PUBLISH_CTES + [_MUT_STUDY], """SELECT g.cancer_study_id, g.entrez_gene_id,
+       c.hugo_gene_symbol, g.mutated_samples, t.study_samples, g.mutated_samples / t.study_samples AS frequency
+FROM (SELECT cancer_study_id, entrez_gene_id, count(DISTINCT sample_id) AS mutated_samples FROM muts
+      WHERE entrez_gene_id IS NOT NULL GROUP BY ALL) g
+JOIN (SELECT cancer_study_id, count(DISTINCT sample_id) AS study_samples FROM muts
+      WHERE entrez_gene_id IS NOT NULL GROUP BY ALL) t USING (cancer_study_id)
+LEFT JOIN gene_catalog c ON c.entrez_gene_id = g.entrez_gene_id""")
+SAMPLE_MUTATION_COUNTS = statement(PUBLISH_CTES, """SELECT m.sample_id, s.stable_id, m.genetic_profile_id,
+       count(DISTINCT m.mutation_event_id) AS mutation_count, count(*) AS calls
+FROM pub_mutations m JOIN pub_samples s ON s.internal_id = m.sample_id GROUP BY ALL""")
+STUDY_OVERVIEW = statement(PUBLISH_CTES + [_MUT_STUDY], """SELECT s.cancer_study_id, s.cancer_study_identifier,
+       (SELECT count(*) FROM pub_patients p WHERE p.cancer_study_id = s.cancer_study_id) AS patients,
+       (SELECT count(*) FROM pub_samples x JOIN pub_patients p ON p.internal_id = x.patient_id
+         WHERE p.cancer_study_id = s.cancer_study_id) AS samples,
+       (SELECT count(*) FROM pub_profiles p WHERE p.cancer_study_id = s.cancer_study_id) AS profiles,
+       (SELECT count(*) FROM muts m WHERE m.cancer_study_id = s.cancer_study_id) AS mutations,
+       (SELECT count(DISTINCT sample_id) FROM muts m WHERE m.cancer_study_id = s.cancer_study_id) AS mutated_samples
+FROM pub_studies s""")
+PATIENT_ID_REUSE = statement(PUBLISH_CTES, """SELECT p.stable_id, count(DISTINCT p.cancer_study_id) AS studies,
+       list_sort(list(DISTINCT s.cancer_study_identifier)) AS study_identifiers
+FROM pub_patients p JOIN pub_studies s USING (cancer_study_id) GROUP BY p.stable_id
+HAVING count(DISTINCT p.cancer_study_id) >= 2""")
+SHARED_MUTATION_EVENTS = statement(PUBLISH_CTES + [_MUT_STUDY], """SELECT mutation_event_id,
+       count(DISTINCT cancer_study_id) AS studies, count(DISTINCT sample_id) AS samples
+FROM muts GROUP BY mutation_event_id HAVING count(DISTINCT cancer_study_id) >= 2""")
+
 # Query name -> reference statement.
 REFERENCE_SQL = {
     "parse_meta_properties": PARSE_META_PROPERTIES,
@@ -614,4 +819,20 @@ REFERENCE_SQL = {
     "merge_clinical_values": MERGE_CLINICAL_VALUES,
     "export_expression_matrix": EXPORT_EXPRESSION_MATRIX,
     "clinical_attribute_completeness": CLINICAL_ATTRIBUTE_COMPLETENESS,
+    "publish_cancer_types": PUBLISH_CANCER_TYPES,
+    "publish_patients": PUBLISH_PATIENTS,
+    "publish_patient_values": PUBLISH_PATIENT_VALUES,
+    "publish_patient_attribute_meta": PUBLISH_PATIENT_ATTRIBUTE_META,
+    "publish_sample_attribute_meta": PUBLISH_SAMPLE_ATTRIBUTE_META,
+    "publish_samples": PUBLISH_SAMPLES,
+    "publish_sample_values": PUBLISH_SAMPLE_VALUES,
+    "publish_profiles": PUBLISH_PROFILES,
+    "publish_mutation_events": PUBLISH_MUTATION_EVENTS,
+    "publish_mutations": PUBLISH_MUTATIONS,
+    "patients_per_attribute_value": PATIENTS_PER_ATTRIBUTE_VALUE,
+    "mutated_samples_per_gene": MUTATED_SAMPLES_PER_GENE,
+    "sample_mutation_counts": SAMPLE_MUTATION_COUNTS,
+    "study_overview": STUDY_OVERVIEW,
+    "patient_id_reuse": PATIENT_ID_REUSE,
+    "shared_mutation_events": SHARED_MUTATION_EVENTS,
 }
