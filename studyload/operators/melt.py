@@ -2,8 +2,7 @@
 
 Each line keeps its cells in one array and the file's header in another, so
 the plan does not grow with the width of the matrix. The unpivot is a
-``transform`` + ``filter`` + ``inline`` inside the line's own task: no
-shuffle, no Python.
+``posexplode`` inside the line's own task: no shuffle, no Python.
 
 Two bounds exist:
 
@@ -28,31 +27,30 @@ def melt(df: DataFrame, *, bound: str = "header", skip_names=(), skip_first: boo
     columns found by name); ``skip_first`` removes position 1 (id in the first
     column); ``drop_cells`` removes cells equal to one of the markers.
     ``keep`` lists the input columns to carry (default: all but header and cells).
+
+    ``posexplode`` and the per-cell expressions stay inside whole-stage code
+    generation; the arrays are only indexed, never copied per cell.
     """
-    h, c = F.col(header), F.col(cells)
+    carried = keep if keep is not None else [x for x in df.columns if x not in (header, cells)]
     if bound == "header":
-        entries = F.transform(h, lambda name, i: F.struct(
-            (i + 1).cast("int").alias("position"), name.alias("name"),
-            F.coalesce(F.get(c, i), F.lit("")).alias("cell")))
+        exploded = df.select(*carried, F.col(cells).alias("_cells"),
+                             F.posexplode(header).alias("_pos0", "name"))
+        exploded = exploded.withColumn("cell", F.coalesce(F.get(F.col("_cells"), F.col("_pos0")), F.lit("")))
     elif bound == "row":
-        entries = F.transform(c, lambda cell, i: F.struct(
-            (i + 1).cast("int").alias("position"),
-            F.coalesce(F.get(h, i), F.lit("")).alias("name"), cell.alias("cell")))
+        exploded = df.select(*carried, F.col(header).alias("_header"),
+                             F.posexplode(cells).alias("_pos0", "cell"))
+        exploded = exploded.withColumn("name", F.coalesce(F.get(F.col("_header"), F.col("_pos0")), F.lit("")))
     else:
         raise ValueError(f"unknown bound {bound!r}")
-
-    def wanted(e):
-        cond = F.lit(True)
-        if skip_first:
-            cond = cond & (e["position"] > 1)
-        if skip_names:
-            cond = cond & ~e["name"].isin(*skip_names)
-        if drop_cells:
-            cond = cond & ~e["cell"].isin(*drop_cells)
-        return cond
-
-    carried = keep if keep is not None else [x for x in df.columns if x not in (header, cells)]
-    return df.select(*carried, F.inline(F.filter(entries, wanted)))
+    cond = F.lit(True)
+    if skip_first:
+        cond = cond & (F.col("_pos0") > 0)
+    if skip_names:
+        cond = cond & ~F.col("name").isin(*skip_names)
+    if drop_cells:
+        cond = cond & ~F.col("cell").isin(*drop_cells)
+    return exploded.where(cond).select(*carried, (F.col("_pos0") + 1).cast("int").alias("position"),
+                                       "name", "cell")
 
 
 def cell_of(name: str, header: str = "header", cells: str = "cells"):
