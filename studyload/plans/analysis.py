@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyload.functions.columns import INT_PATTERN, strip_ws, to_decimal
+from studyload.operators.cooccurrence import co_occurrence_pairs
 from studyload.operators.genes import resolve_genes
 from studyload.plans.loads import Staging
 from studyload.session import checkpoint_root
@@ -45,6 +46,24 @@ def recurrent_protein_changes(spark, root):
             .where(F.col("samples") >= 2))
 
 
+# Pairs carried together by fewer samples than this are not reported.
+MIN_CO_MUTATED = 5
+
+
+def gene_co_mutation_pairs(spark, root):
+    """Per study, gene pairs mutated together in at least ``MIN_CO_MUTATED``
+    samples, with each gene's own mutated-sample count.
+
+    Samples and symbols come from the staged calls of every change set; a pair
+    is counted once per study sample however many calls or uploads carry it.
+    The counts are a sparse matrix product taken in blocks (see
+    ``studyload.operators.cooccurrence``), never a list of pairs per sample.
+    """
+    calls = _st(spark, root).mutation_calls()
+    return co_occurrence_pairs(calls, "cancer_study_identifier", "tumor_sample_barcode", "hugo_symbol",
+                               min_both=MIN_CO_MUTATED)
+
+
 def cna_alteration_frequency(spark, root):
     d = _st(spark, root).cna_discrete().select("cancer_study_identifier", "hugo_symbol", "sample_id", "value")
     per_sample = (d.groupBy("cancer_study_identifier", "hugo_symbol", "sample_id")

@@ -462,6 +462,18 @@ RECURRENT_PROTEIN_CHANGES = statement(BASE + [ROUTES, MAF], """SELECT hugo_symbo
        count(DISTINCT cancer_study_identifier) AS studies
 FROM maf GROUP BY hugo_symbol, hgvsp_short HAVING count(DISTINCT (cancer_study_identifier, tumor_sample_barcode)) >= 2""")
 
+GENE_CO_MUTATION_PAIRS = statement(BASE + [ROUTES, MAF, """sets AS (
+  SELECT DISTINCT cancer_study_identifier, tumor_sample_barcode, hugo_symbol FROM maf)""",
+    """gene_n AS (SELECT cancer_study_identifier, hugo_symbol, count(*) AS n FROM sets GROUP BY ALL)"""],
+    """SELECT p.cancer_study_identifier, p.gene_a, p.gene_b, p.both, na.n AS a_samples, nb.n AS b_samples
+FROM (SELECT x.cancer_study_identifier, x.hugo_symbol AS gene_a, y.hugo_symbol AS gene_b, count(*) AS both
+      FROM sets x JOIN sets y ON x.cancer_study_identifier = y.cancer_study_identifier
+                              AND x.tumor_sample_barcode = y.tumor_sample_barcode
+                              AND x.hugo_symbol COLLATE C < y.hugo_symbol COLLATE C
+      GROUP BY ALL HAVING count(*) >= 5) p
+JOIN gene_n na ON na.cancer_study_identifier = p.cancer_study_identifier AND na.hugo_symbol = p.gene_a
+JOIN gene_n nb ON nb.cancer_study_identifier = p.cancer_study_identifier AND nb.hugo_symbol = p.gene_b""")
+
 CNA_ALTERATION_FREQUENCY = statement(
     STAGED + [GENE_MATRIX_ROWS("copy_number_alteration_discrete", "discrete_wide", "AND r.datatype = 'DISCRETE'"),
               DISCRETE_LONG, DISCRETE],
@@ -805,6 +817,7 @@ REFERENCE_SQL = {
     "load_mutsig_genes": LOAD_MUTSIG_GENES,
     "load_cna_discrete": LOAD_CNA_DISCRETE,
     "recurrent_protein_changes": RECURRENT_PROTEIN_CHANGES,
+    "gene_co_mutation_pairs": GENE_CO_MUTATION_PAIRS,
     "cna_alteration_frequency": CNA_ALTERATION_FREQUENCY,
     "expression_gene_stats": EXPRESSION_GENE_STATS,
     "expression_zscores": EXPRESSION_ZSCORES,

@@ -39,6 +39,7 @@ QUERIES = {
     "load_mutsig_genes": stage_queries.load_mutsig_genes,
     "load_cna_discrete": stage_queries.load_cna_discrete,
     "recurrent_protein_changes": analysis.recurrent_protein_changes,
+    "gene_co_mutation_pairs": analysis.gene_co_mutation_pairs,
     "cna_alteration_frequency": analysis.cna_alteration_frequency,
     "expression_gene_stats": analysis.expression_gene_stats,
     "expression_zscores": analysis.expression_zscores,
