@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studyload.plans.checks import check_inputs as _check_inputs
 from studyload.plans.loads import Staging
@@ -14,8 +15,8 @@ from studyload.sources import meta as _meta
 from studyload.sources.tables import StudyInputs
 
 
-def staging(spark: SparkSession, root: str) -> Staging:
-    return Staging(StudyInputs(spark, root))
+def staging(spark: SparkSession, root: str, extra_routes=None) -> Staging:
+    return Staging(StudyInputs(spark, root), extra_routes=extra_routes)
 
 
 def discover_meta_files(spark: SparkSession, root: str) -> DataFrame:
@@ -140,6 +141,39 @@ def load_mutsig_genes(spark, root):
                                                       "p", "q")
 
 
+def load_driver_annotations(spark, root, extra_routes=None):
+    """Driver annotation records (gene, sample, driver call and tier with their
+    annotations) of every file routed to the driver annotation table.
+
+    The standard route list has no (alteration type, datatype) pair for such
+    files, so uploads only reach this table through ``extra_routes`` rows
+    ending in ``"driver_annotations"``; without them the result is empty.
+    """
+    return staging(spark, root, extra_routes).driver_annotations().select(
+        "meta_path", "line_no", "hugo_symbol", "entrez_gene_id", "sample_id", "cbp_driver",
+        "cbp_driver_annotation", "cbp_driver_tiers", "cbp_driver_tiers_annotation", "other")
+
+
+RESOURCE_LEVELS = ("definition", "study", "patient", "sample")
+
+
+def load_resources(spark, root, extra_routes=None):
+    """Resource definitions and study, patient and sample resource links, one
+    row per record, tagged with its level; columns a level lacks are NULL.
+
+    Files reach these tables only through ``extra_routes`` rows ending in
+    ``"resource_definition"``, ``"resource_study"``, ``"resource_patient"`` or
+    ``"resource_sample"``; the standard route list has none.
+    """
+    st = staging(spark, root, extra_routes)
+    parts = [st.resources(level).withColumn("level", F.lit(level)) for level in RESOURCE_LEVELS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out.select("level", "meta_path", "line_no", "resource_id", "display_name", "resource_type",
+                      "description", "open_by_default", "priority", "patient_id", "sample_id", "url", "other")
+
+
 SV_OUTPUT = ["meta_path", "line_no", "sample_id", "sv_status", "site1_hugo_symbol", "site1_entrez_gene_id",
              "site1_chromosome", "site1_position", "site2_hugo_symbol", "site2_entrez_gene_id",
              "site2_chromosome", "site2_position", "site2_effect_on_frame", "ncbi_build", "class",

@@ -6,6 +6,7 @@ import pytest
 
 from studyload.operators.records import bind_records, header_collision
 from studyload.plans.checks import check_inputs
+from studyload.plans import stage_queries
 from studyload.plans.loads import Staging
 from studyload.sources.tables import StudyInputs
 from tests.golden import CS1, T, demo_study, staged_log, write_area
@@ -94,3 +95,55 @@ def test_segments_and_fraction_altered(dirty):
     spark = dirty.inputs.spark
     frac = analysis.fraction_genome_altered(spark, dirty.inputs.root).collect()
     assert [(r.id, r.measured, r.altered) for r in frac] == [("S1", 2999999990 + 1000, 2999999990)]
+
+
+EXTRA_ROUTES = [("DRIVER_ANNOTATION", "DRIVER", "driver_annotations"),
+                ("RESOURCES", "DEFINITION", "resource_definition"),
+                ("RESOURCES", "PATIENT", "resource_patient"),
+                ("RESOURCES", "SAMPLE", "resource_sample")]
+
+
+@pytest.fixture(scope="module")
+def annotated(spark, tmp_path_factory):
+    """A study with driver annotation and resource files under extra routes (made up)."""
+    root = str(tmp_path_factory.mktemp("annotated"))
+    meta, lines, maf = demo_study("drop/bbbbbbbb", "demo", CS1)
+    base = "drop/bbbbbbbb/demo"
+    kinds = {"driver": ("DRIVER_ANNOTATION", "DRIVER"), "res_def": ("RESOURCES", "DEFINITION"),
+             "res_patient": ("RESOURCES", "PATIENT"), "res_sample": ("RESOURCES", "SAMPLE")}
+    for name, (gat, dtype) in kinds.items():
+        meta.append((f"{base}/meta_{name}.txt", CS1, f"cancer_study_identifier: demo\ngenetic_alteration_type: "
+                                                     f"{gat}\ndatatype: {dtype}\ndata_filename: {name}.tsv\n"))
+    files = {
+        "driver.tsv": [f"Hugo_Symbol{T}Entrez_Gene_Id{T}SAMPLE_ID{T}cbp_driver{T}cbp_driver_annotation{T}"
+                       f"cbp_driver_tiers{T}cbp_driver_tiers_annotation{T}Source",
+                       f"GA{T}1{T}S1{T}Putative_Driver{T}hotspot{T}Tier 1{T}known{T}lab",
+                       f"GB{T}x{T}S2{T}Putative_Passenger{T}{T}{T}{T}lab",
+                       f"GB{T}2{T}{T}Putative_Driver{T}{T}{T}{T}lab",
+                       f"GB{T}2{T}S3"],
+        "res_def.tsv": [f"RESOURCE_ID{T}DISPLAY_NAME{T}RESOURCE_TYPE{T}DESCRIPTION{T}OPEN_BY_DEFAULT{T}PRIORITY",
+                        f"PATH{T}Pathology slide{T}SAMPLE{T}H&E image{T}1{T}2",
+                        f"{T}No id{T}SAMPLE{T}{T}0{T}1"],
+        "res_patient.tsv": [f"PATIENT_ID{T}RESOURCE_ID{T}URL", f"P1{T}PATH{T}https://example.org/p1"],
+        "res_sample.tsv": [f"PATIENT_ID{T}SAMPLE_ID{T}RESOURCE_ID{T}URL",
+                           f"P1{T}S1{T}PATH{T}https://example.org/s1", f"P1{T}{T}PATH{T}https://example.org/x"],
+    }
+    lines += [(f"{base}/{name}", i + 1, text) for name, rows in files.items() for i, text in enumerate(rows)]
+    write_area(spark, root, [(meta, lines, maf)], staged_log(CS1))
+    return root
+
+
+def test_driver_annotations_under_extra_route(spark, annotated):
+    got = sorted((r.line_no, r.hugo_symbol, r.entrez_gene_id, r.sample_id, r.cbp_driver, r.cbp_driver_tiers,
+                  r.other) for r in stage_queries.load_driver_annotations(spark, annotated, EXTRA_ROUTES).collect())
+    assert got == [(2, "GA", 1, "S1", "Putative_Driver", "Tier 1", {"Source": "lab"}),
+                   (3, "GB", None, "S2", "Putative_Passenger", "", {"Source": "lab"})]
+    assert stage_queries.load_driver_annotations(spark, annotated).count() == 0
+
+
+def test_resources_under_extra_route(spark, annotated):
+    got = sorted((r.level, r.resource_id, r.display_name, r.open_by_default, r.priority, r.patient_id,
+                  r.sample_id, r.url) for r in stage_queries.load_resources(spark, annotated, EXTRA_ROUTES).collect())
+    assert got == [("definition", "PATH", "Pathology slide", 1, 2, None, None, None),
+                   ("patient", "PATH", None, None, None, "P1", None, "https://example.org/p1"),
+                   ("sample", "PATH", None, None, None, "P1", "S1", "https://example.org/s1")]
