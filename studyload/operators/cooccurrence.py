@@ -22,8 +22,11 @@ and are dropped before the product; this is exact.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +37,12 @@ from pyspark.sql import types as T
 GENES_PER_BLOCK = 2048
 SAMPLES_PER_BLOCK = 4096
 
+# The block product runs in Python workers. Its functions are shipped by value,
+# so the job also runs where this package is on the driver's path only (a
+# notebook or a submitted source folder); numpy and pandas are still imported
+# on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PARTIAL = T.StructType([
     T.StructField("group_key", T.StringType()),
     T.StructField("gene_a", T.StringType()),
