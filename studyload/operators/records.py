@@ -66,7 +66,22 @@ def typed_columns(columns: dict[str, str]) -> list[Column]:
 
 
 def header_collision(header: Column) -> Column:
-    """First normalised header name that occurs twice, NULL when none does."""
-    norm = F.transform(header, normalise_header_name)
-    dups = F.filter(norm, lambda n, i: F.array_position(norm, n) != i + 1)
-    return F.get(dups, 0)
+    """First normalised header name that occurs twice, NULL when none does.
+
+    "First" is the name whose second occurrence comes earliest. The names are
+    sorted once with their positions; a name equal to its sorted predecessor
+    is a repeat, and one fold keeps the repeat with the smallest position, so
+    a header of n names costs n log n, not n squared.
+    """
+    entries = F.array_sort(F.transform(header, lambda h, i: F.struct(
+        normalise_header_name(h).alias("name"), (i + 1).alias("pos"))))
+    start = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(None).cast("int").alias("pos"),
+                     F.lit(None).cast("string").alias("name"))
+
+    def step(acc, e):
+        repeat = (e["name"] == acc["prev"]) & (acc["pos"].isNull() | (e["pos"] < acc["pos"]))
+        return F.struct(e["name"].alias("prev"),
+                        F.when(repeat, e["pos"]).otherwise(acc["pos"]).alias("pos"),
+                        F.when(repeat, e["name"]).otherwise(acc["name"]).alias("name"))
+
+    return F.aggregate(entries, start, step, lambda acc: acc["name"])

@@ -3,6 +3,9 @@
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from studyload.operators.records import bind_records, header_collision
 from studyload.plans.checks import check_inputs
@@ -23,6 +26,24 @@ def test_bind_records_renames_and_other(spark):
     assert plain.c == "n"
 
 
+def first_repeat(names):
+    seen, norm = set(), [n.lower().replace(".", "_") for n in names]
+    for n in norm:
+        if n in seen:
+            return n
+        seen.add(n)
+    return None
+
+
+@settings(max_examples=8, deadline=None)
+@given(headers=st.lists(st.lists(st.sampled_from(["a", "A", "b", "B.c", "b_c", "b_C", "n", "N", "", "x.y"]),
+                                 max_size=12), min_size=1, max_size=10))
+def test_header_collision_equals_first_repeat(spark, headers):
+    df = spark.createDataFrame([(i, h) for i, h in enumerate(headers)], "i int, header array<string>")
+    got = {r.i: r.c for r in df.select("i", header_collision(F.col("header")).alias("c")).collect()}
+    assert got == {i: first_repeat(h) for i, h in enumerate(headers)}
+
+
 @pytest.fixture(scope="module")
 def dirty(spark, tmp_path_factory):
     """A study with bad cells, ragged lines, a short clinical header and an unknown pair (made up)."""
