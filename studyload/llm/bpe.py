@@ -224,8 +224,10 @@ class WordEncoder(dict):
 
     def encode(self, text: str | None) -> np.ndarray:
         """All ids of a text; none for null."""
-        pieces = (text or "").encode("utf-8").split()
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype="<i4")
+        letters = (text or "").encode("utf-8")
+        if b"<|" not in letters:  # case matters only to the names of special tokens
+            letters = letters.lower()
+        return np.frombuffer(b"".join(map(self.__getitem__, letters.split())), dtype="<i4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of ids in UTF-8: a vocabulary without a decoder shows its tokens with spaces between."""
