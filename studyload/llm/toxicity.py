@@ -24,6 +24,8 @@ FACTORS = 8
 STEPS = 400
 CACHE_ENTRIES = 500_000
 PREFIX = 4
+# Log-likelihood that a term must add over chance.
+LEAST_TOLD = 6.0
 EDGES = ".,;:!?\"'()[]{}|*&%$#<>-_"
 
 
@@ -133,7 +135,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
     told = sum(F.when(n > 0, n * F.log(n / (seen * (share or 1.0)))).otherwise(0.0)
                for n, share in ((bad, toxic), (seen - bad, 1 - toxic)))
     terms = [r.term for r in sample.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-             .agg(F.count("*").alias("seen"), F.sum("toxic").alias("bad")).where("seen > 2")
+             .agg(F.count("*").alias("seen"), F.sum("toxic").alias("bad")).where((F.col("seen") > 2) & (told >= LEAST_TOLD))
              .orderBy(told.desc(), "term").limit(TERMS).collect()]
     kept = F.array_intersect("terms", F.array(*map(F.lit, terms)).cast("array<bigint>"))
     found = sample.select("toxic", kept.alias("terms")).limit(2 * rows).collect()
