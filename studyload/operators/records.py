@@ -65,6 +65,16 @@ def typed_columns(columns: dict[str, str]) -> list[Column]:
     return [typed(F.col(f"raw_{name}"), t).alias(name) for name, t in columns.items()]
 
 
+def header_collisions(header: Column) -> Column:
+    """All normalised header names that occur more than once, each once."""
+    names = F.array_sort(F.transform(header, normalise_header_name))
+    start = F.struct(F.lit(None).cast("string").alias("prev"), F.array().cast("array<string>").alias("found"))
+    return F.aggregate(names, start, lambda acc, name: F.struct(
+        name.alias("prev"),
+        F.when(name == acc["prev"], F.array_append(acc["found"], name)).otherwise(acc["found"]).alias("found"),
+    ), lambda acc: F.array_distinct(acc["found"]))
+
+
 def header_collision(header: Column) -> Column:
     """First normalised header name that occurs twice, NULL when none does.
 

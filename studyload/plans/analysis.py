@@ -18,7 +18,6 @@ from studyload.functions.columns import INT_PATTERN, strip_ws, to_decimal
 from studyload.operators.cooccurrence import co_occurrence_pairs
 from studyload.operators.genes import resolve_genes
 from studyload.plans.loads import Staging
-from studyload.session import checkpoint_root
 from studyload.sources.lines import by_path, file_headers, files_of
 from studyload.sources.meta import case_list_members as _case_list_members
 from studyload.sources.tables import StudyInputs
@@ -211,31 +210,17 @@ def export_expression_matrix(spark, root):
                  F.map_from_entries(F.collect_list(F.struct("sample_id", F.col("v.value")))).alias("values")))
 
 
-# Symbols whose sketch estimate is at most this many samples are counted exactly.
-EXACT_BELOW = 200
-
-
 def approx_mutated_samples_per_gene(spark, root):
-    """Distinct tumour samples per gene symbol: a HyperLogLog++ sketch per symbol,
-    made exact for small symbols.
+    """Distinct tumour samples per gene symbol, from one mergeable sketch for each symbol.
 
-    Sketches (1% relative error) carry the large symbols. A sketch may merge
-    two samples of a small group, so symbols whose estimate is at most
-    ``EXACT_BELOW`` are recounted exactly; that second pass only shuffles the
-    distinct pairs of those small symbols, at most ``EXACT_BELOW`` each.
+    With 2^14 slots a sketch is exact or nearly so for small groups and within
+    about one percent for large ones. Symbols without a named sample count 0.
     """
     calls = StudyInputs(spark, root).mutation_calls.where(F.col("hugo_symbol").isNotNull())
-    calls = calls.withColumn("_pair", F.when(F.col("tumor_sample_barcode").isNotNull(),
-                                             F.concat_ws("\u0000", "file_path", "tumor_sample_barcode")))
-    checkpoint_root(spark)
-    sketched = (calls.groupBy("hugo_symbol").agg(F.approx_count_distinct("_pair", 0.01).alias("estimate"))
-                .checkpoint(eager=True))
-    small = sketched.where(F.col("estimate") <= EXACT_BELOW).select("hugo_symbol")
-    exact = (calls.join(small, "hugo_symbol", "left_semi").where(F.col("_pair").isNotNull())
-             .select("hugo_symbol", "_pair").distinct()
-             .groupBy("hugo_symbol").agg(F.count("*").alias("exact")))
-    return (sketched.join(exact, "hugo_symbol", "left")
-            .select("hugo_symbol", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("samples")))
+    sample = F.when(F.col("tumor_sample_barcode").isNotNull(),
+                    F.concat_ws("\u0000", "file_path", "tumor_sample_barcode"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(sample, F.lit(14)))
+    return calls.groupBy("hugo_symbol").agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("samples"))
 
 
 def approx_expression_quantiles(spark, root):

@@ -311,8 +311,9 @@ class Staging:
         b = self._records("mutsig", MUTSIG_COLUMNS).where(header_collision(F.col("norm_header")).isNull())
         return self._record_rows(b, MUTSIG_COLUMNS, ("rank", "gene")).where(F.col("rank").isNotNull())
 
-    def structural_variants(self) -> DataFrame:
-        return self._record_rows(self._records("structural_variant", SV_COLUMNS), SV_COLUMNS, SV_REQUIRED)
+    def structural_variants(self, columns: dict[str, str] = SV_COLUMNS) -> DataFrame:
+        """Structural-variant records; header names beyond ``columns`` go to ``other``."""
+        return self._record_rows(self._records("structural_variant", columns), columns, SV_REQUIRED)
 
     def driver_annotations(self, target: str = "driver_annotations") -> DataFrame:
         """Driver annotation records of files routed to ``target`` (needs an extra route)."""
@@ -446,7 +447,7 @@ class Staging:
     def _definition_rejects(self, target) -> DataFrame:
         d = self._definitions(target).withColumn("line_no", F.lit(4).cast("long"))
         p = F.col("priority_text")
-        return self._findings(d, [("priority", p, bad_int(p, "bigint"), "bad_number")])
+        return self._findings(d, [("priority", p, bad_int(p, "bigint") & (p != "NA"), "bad_number")])
 
     def _maf_rejects(self) -> DataFrame:
         checks = [(c, F.lit(""), F.col(c).isNull(), "missing_required") for c in MAF_REQUIRED]

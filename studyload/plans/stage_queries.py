@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyload.plans.checks import check_inputs as _check_inputs
-from studyload.plans.loads import Staging
+from studyload.plans.loads import SV_COLUMNS, Staging
 from studyload.sources import lines as _lines
 from studyload.sources import meta as _meta
 from studyload.sources.tables import StudyInputs
@@ -182,7 +182,8 @@ SV_OUTPUT = ["meta_path", "line_no", "sample_id", "sv_status", "site1_hugo_symbo
 
 
 def load_structural_variants(spark, root):
-    return staging(spark, root).structural_variants().select(*SV_OUTPUT)
+    columns = {name: kind for name, kind in SV_COLUMNS.items() if name in SV_OUTPUT}
+    return staging(spark, root).structural_variants(columns).select(*SV_OUTPUT)
 
 
 MAF_OUTPUT = ["meta_path", "line_no", "hugo_symbol", "entrez_gene_id", "center", "ncbi_build", "chromosome",

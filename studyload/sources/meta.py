@@ -35,12 +35,12 @@ def property_entries(body: Column) -> Column:
         F.filter(lines, lambda ln: F.instr(ln, ":") > 0),
         lambda ln: F.struct(
             strip_ws(F.substring_index(ln, ":", 1)).alias("key"),
-            strip_ws(ln.substr(F.instr(ln, ":") + 1, F.lit(1 << 30))).alias("value"),
+            strip_ws(ln.substr(F.instr(ln, ":") + 1, F.length(ln))).alias("value"),
         ),
     )
     return F.filter(
         pairs,
-        lambda e, i: ~F.exists(F.slice(pairs, i + 2, F.lit(1 << 30)), lambda o: o["key"] == e["key"]),
+        lambda e, i: ~F.exists(F.slice(pairs, i + 2, F.size(pairs)), lambda o: o["key"] == e["key"]),
     )
 
 

@@ -24,7 +24,6 @@ from studyload.streaming.sources import run_to_end, table_stream
 
 def start_publish_stream(spark: SparkSession, root: str, warehouse: str, checkpoint: str,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    inputs = StudyInputs(spark, root)
     log = table_stream(spark, root, "change_set_log", max_files_per_trigger)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
@@ -32,7 +31,8 @@ def start_publish_stream(spark: SparkSession, root: str, warehouse: str, checkpo
         # One id per change set finishing in this micro-batch.
         ids = [r[0] for r in finished.select("change_set_id").distinct().collect()]
         if ids:
-            PublishJob(inputs, warehouse, change_sets=ids, log=finished).run()
+            # Read anew each time: the uploads grow while the stream runs.
+            PublishJob(StudyInputs(spark, root), warehouse, change_sets=ids, log=finished).run()
 
     return (log.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -7,8 +7,6 @@ folder; both are read as a file stream with the table's schema.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,11 +16,18 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path, in any file system that Spark reads, is a folder."""
+    sc = spark.sparkContext
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory()
+
+
 def run_to_end(query) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
