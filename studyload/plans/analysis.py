@@ -87,11 +87,13 @@ def expression_zscores(spark, root):
     e = (_st(spark, root).mrna_expression()
          .where((F.col("genetic_alteration_type") == "MRNA_EXPRESSION") & F.col("value").isNotNull()))
     v = F.col("value").cast("double")
-    # One window partition is one gene row of one file: bounded by the file's width.
-    w = Window.partitionBy("meta_path", "hugo_symbol")
-    sd = F.stddev_samp(v).over(w)
-    z = F.when(sd.isNotNull() & (sd != 0), (v - F.avg(v).over(w)) / sd)
-    return e.select("meta_path", "line_no", "sample_id", "hugo_symbol", z.alias("z"))
+    # Blank symbols can hold a large share of a file's cells, so the statistics are
+    # combined before the shuffle and joined back instead of taken over a window.
+    stats = e.groupBy(F.col("meta_path").alias("path"), F.col("hugo_symbol").alias("symbol")).agg(
+        F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"))
+    same = (F.col("meta_path") == F.col("path")) & F.col("hugo_symbol").eqNullSafe(F.col("symbol"))
+    z = F.when(F.col("sd") != 0, (v - F.col("mean")) / F.col("sd"))
+    return e.join(stats, same).select("meta_path", "line_no", "sample_id", "hugo_symbol", z.alias("z"))
 
 
 def fraction_genome_altered(spark, root):

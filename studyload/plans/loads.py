@@ -103,7 +103,7 @@ class Staging:
 
     def __init__(self, inputs: StudyInputs, study_depth: int = 3, extra_routes=None,
                  work_dir: str | None = None, header_renames: dict[str, dict[str, str]] | None = None):
-        """``work_dir``: when given, body lines of every routed file are split
+        """``work_dir``: when given (a new folder), body lines of every routed file are split
         into cells once and written there, partitioned by target, and every
         load reads its own partition; for jobs that run many loads."""
         self.inputs = inputs
@@ -146,9 +146,9 @@ class Staging:
     def bodies(self) -> DataFrame:
         """Body lines of all routed files, split once and stored by target."""
         path = f"{self.work_dir}/body_lines"
-        routed = self.routes.select(*ROUTE_COLUMNS, "target")
-        (body_lines(self.lines, routed).write.mode("overwrite").partitionBy("target").parquet(path))
-        return self.inputs.spark.read.parquet(path)
+        split = body_lines(self.lines, self.routes.select(*ROUTE_COLUMNS, "target"))
+        split.write.partitionBy("target").parquet(path)
+        return self.inputs.spark.read.schema(split.schema).parquet(path)
 
     # ----------------------------------------------------------------- cancer types
     def cancer_types(self) -> DataFrame:

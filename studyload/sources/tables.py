@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ("meta_files", "data_lines", "mutation_calls", "change_set_log",
           "gene_catalog", "reference_genomes")
@@ -53,6 +54,7 @@ class StudyInputs:
     def reference_genomes(self) -> DataFrame:
         return self.table("reference_genomes")
 
-
-def inputs(spark: SparkSession, root: str) -> StudyInputs:
-    return StudyInputs(spark, root)
+    def scoped(self, change_sets: list[str]) -> StudyInputs:
+        """The same area with the metadata of some change sets only, so that only their files are routed."""
+        meta = self.meta_files.where(F.col("change_set_id").isin(*change_sets))
+        return StudyInputs(self.spark, self.root, {**self._cache, "meta_files": meta})

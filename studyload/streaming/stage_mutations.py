@@ -1,7 +1,7 @@
 """Stage MAF records continuously as they arrive.
 
 Records stream in from ``mutation_calls``; the routing manifest is rebuilt
-from ``meta_files`` at every trigger. A record whose file is not routed yet
+from ``meta_files`` at every trigger, and new metadata triggers too. A record whose file is not routed yet
 waits in a pending table until its metadata arrives. Every micro-batch
 writes its output under its own batch id (overwriting on replay), and the
 pending rows of batch N are derived only from those of batch N-1 and the new
@@ -33,8 +33,11 @@ class _BatchCalls(StudyInputs):
 
 def start_stage_mutations(spark: SparkSession, root: str, out: str, checkpoint: str,
                           trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    base = StudyInputs(spark, root)
-    calls_stream = table_stream(spark, root, "mutation_calls", max_files_per_trigger)
+    # Metadata arrives as rows without a file path, which only start a trigger for the records that wait for it.
+    meta = table_stream(spark, root, "meta_files", max_files_per_trigger).select(
+        F.lit(None).cast("string").alias("file_path"))
+    arrivals = table_stream(spark, root, "mutation_calls", max_files_per_trigger).unionByName(
+        meta, allowMissingColumns=True)
 
     def pending_of(batch_id: int) -> DataFrame | None:
         try:
@@ -44,6 +47,7 @@ def start_stage_mutations(spark: SparkSession, root: str, out: str, checkpoint:
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         previous = pending_of(batch_id - 1)
+        batch = batch.where("file_path is not null")
         calls = batch if previous is None else batch.unionByName(previous)
         calls = calls.checkpoint(eager=True)
         st = Staging(_BatchCalls(StudyInputs(spark, root), calls))
@@ -54,7 +58,7 @@ def start_stage_mutations(spark: SparkSession, root: str, out: str, checkpoint:
         (calls.join(routed_paths, "file_path", "left_anti")
          .write.mode("overwrite").parquet(f"{out}/pending/batch={batch_id}"))
 
-    return (calls_stream.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
+    return (arrivals.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 

@@ -1,11 +1,10 @@
-"""Stage whole uploads as their metadata files arrive.
-
-``meta_files`` is read as a stream; each micro-batch stages the change sets
-whose metadata it carries, with the batch staging job over the data lines and
-records present at trigger time, which logs STARTED_STAGING and, once the
-change set's files are staged, FINISHED_STAGING. Change sets already
-finished in the job's log are not staged again, so a replayed micro-batch or
-a restart adds no rows.
+"""Stage uploads as their metadata, data lines and mutation records arrive, in any order.
+
+The three tables are read as streams. Whatever arrives names its change sets,
+by itself or through the manifest, and each micro-batch stages these anew from
+all that is there, replacing their partitions; other change sets are not read.
+A change set gets its one FINISHED_STAGING row once no routed file of it is
+missing. As a batch replaces what it stages, a replay or restart repeats nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from studyload.plans.staging import StageJob
+from studyload.plans.loads import Staging
+from studyload.plans.staging import LOG_SCHEMA, StageJob, staged_counts
 from studyload.session import scratch_dir
 from studyload.sources.tables import StudyInputs
 from studyload.streaming.sources import run_to_end, table_stream
@@ -24,26 +24,45 @@ COUNT_SCHEMA = "change_set_id string, target string, rows bigint"
 
 def start_stage_uploads(spark: SparkSession, root: str, warehouse: str, checkpoint: str,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    meta = table_stream(spark, root, "meta_files", max_files_per_trigger)
+    def arriving(table: str, column: str) -> DataFrame:
+        return table_stream(spark, root, table, max_files_per_trigger).select(column)
+
+    arrivals = (arriving("meta_files", "change_set_id")
+                .unionByName(arriving("data_lines", "file_path"), allowMissingColumns=True)
+                .unionByName(arriving("mutation_calls", "file_path"), allowMissingColumns=True))
 
-    def finished() -> set[str]:
+    def logged(status: str, change_sets: list[str]) -> set[str]:
         try:
-            log = spark.read.parquet(f"{warehouse}/stage_change_set")
-        except AnalysisException:
+            log = spark.read.schema(LOG_SCHEMA).parquet(f"{warehouse}/stage_change_set")
+        except AnalysisException:  # nothing is logged yet
             return set()
-        return {r[0] for r in log.where(F.col("status") == "FINISHED_STAGING")
-                .select("change_set_id").distinct().collect()}
-
-    def stage(batch: DataFrame, batch_id: int) -> None:
-        # One id per change set whose metadata arrived in this micro-batch.
-        arrived = {r[0] for r in batch.select("change_set_id").distinct().collect()}
-        todo = sorted(arrived - finished())
-        if not todo:
+        found = log.where((F.col("status") == status) & F.col("change_set_id").isin(*change_sets))
+        return {r[0] for r in found.select("change_set_id").distinct().collect()}
+
+    def stage(batch: DataFrame, _batch_id: int) -> None:
+        inputs = StudyInputs(spark, root)
+        manifest = Staging(inputs).manifest
+        new = batch.distinct().checkpoint()
+        files = manifest.select("change_set_id", F.col("data_path").alias("file_path"))
+        named = manifest.join(new, "change_set_id", "left_semi").select("change_set_id")
+        # The work list: one id per change set of which something has arrived.
+        touched = [r[0] for r in named.union(files.join(new, "file_path", "left_semi").select("change_set_id"))
+                   .distinct().collect()]
+        if not touched:
             return
-        counts = StageJob(StudyInputs(spark, root), warehouse, change_sets=todo).run()
-        counts.write.mode("append").parquet(f"{warehouse}/stage_counts")
+        job = StageJob(inputs, warehouse, change_sets=touched)
+        started = set(touched) - logged("STARTED_STAGING", touched)
+        if started:
+            job.log(sorted(started), "STARTED_STAGING")
+        job.stage()
+        missing = spark.read.schema("path string, rule string, change_set_id string").parquet(job.path("check_inputs")).where(
+            (F.col("rule") == "missing_data_file") & F.col("change_set_id").isin(*touched))
+        waiting = {r[0] for r in missing.select("change_set_id").distinct().collect()}
+        finished = set(touched) - waiting - logged("FINISHED_STAGING", touched)
+        if finished:
+            job.log(sorted(finished), "FINISHED_STAGING")
 
-    return (meta.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
+    return (arrivals.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -51,6 +70,6 @@ def stage_uploads_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_dir(spark, "stage-uploads")
     run_to_end(start_stage_uploads(spark, root, f"{base}/warehouse", f"{base}/checkpoint"))
     try:
-        return spark.read.parquet(f"{base}/warehouse/stage_counts")
-    except AnalysisException:
+        return staged_counts(spark, f"{base}/warehouse")
+    except AnalysisException:  # nothing has arrived
         return spark.createDataFrame([], COUNT_SCHEMA)

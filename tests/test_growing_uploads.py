@@ -9,8 +9,11 @@ from studyload.operators.records import header_collisions
 from studyload.plans.analysis import approx_mutated_samples_per_gene
 from studyload.plans.publishing import PublishJob
 from studyload.plans.stage_queries import SV_OUTPUT, load_structural_variants
+from studyload.plans.staging import StageJob, staged_counts
 from studyload.sources.tables import StudyInputs
 from studyload.streaming.sources import run_to_end, table_stream
+from studyload.streaming.stage_mutations import staged_calls, start_stage_mutations
+from studyload.streaming.stage_uploads import start_stage_uploads
 from tests.golden import demo_study, staged_log, write_area
 
 CS = "11111111-1111-4111-8111-111111111111"
@@ -23,7 +26,7 @@ def test_all_repeated_header_names_are_reported(spark):
 
 def test_first_publish_without_cancer_types_reports_zero(spark, tmp_path):
     area = str(tmp_path / "area")
-    write_area(spark, area, [demo_study("drop/11111111/demo", "demo", CS, with_types=False)], staged_log(CS))
+    write_area(spark, area, [demo_study("drop/11111111", "demo", CS, with_types=False)], staged_log(CS))
     report = {r.table: r.rows_added for r in PublishJob(StudyInputs(spark, area), str(tmp_path / "wh")).run().collect()}
     # A study without its cancer type is not published, and neither is what belongs to it.
     assert len(report) == 10 and set(report.values()) == {0}
@@ -57,3 +60,48 @@ def test_unknown_structural_variant_columns_stay_in_other(spark, data_folder):
 def data_folder():
     from tests.conftest import data_root
     return data_root("sf0.001")
+
+
+def arrive(spark, source, area, table, rows=None):
+    """Rows of a table reach the area; all if no condition is given."""
+    found = spark.read.parquet(f"{source}/{table}.parquet")
+    (found if rows is None else found.where(rows)).write.mode("append").parquet(f"{area}/{table}.parquet")
+
+
+def test_uploads_stage_in_any_order_of_arrival(spark, tmp_path):
+    source, area, wh, ck = (str(tmp_path / n) for n in ("source", "area", "wh", "ck"))
+    write_area(spark, source, [demo_study("drop/11111111", "demo", CS)], staged_log(CS))
+    rna, mutations = "file_path like '%rna.tsv'", "meta_path like '%meta_mut.txt'"
+    steps = [[("meta_files", f"not {mutations}"), ("data_lines", f"not {rna}"), ("mutation_calls", None)],
+             [("meta_files", mutations), ("data_lines", rna)]]
+    for step in steps:
+        for table, rows in step:
+            arrive(spark, source, area, table, rows)
+        run_to_end(start_stage_uploads(spark, area, wh, ck))
+        finished = spark.read.parquet(f"{wh}/stage_change_set").where("status = 'FINISHED_STAGING'").count()
+        assert finished == (step is steps[-1])
+    want = StageJob(StudyInputs(spark, source), str(tmp_path / "batch")).run()
+    assert sorted(staged_counts(spark, wh).collect()) == sorted(want.collect())
+
+
+def test_waiting_mutation_records_are_staged_when_their_metadata_arrives(spark, tmp_path):
+    source, area, out, ck = (str(tmp_path / n) for n in ("source", "area", "out", "ck"))
+    write_area(spark, source, [demo_study("drop/11111111", "demo", CS)], staged_log(CS))
+    mutations = "meta_path like '%meta_mut.txt'"
+    arrive(spark, source, area, "meta_files", f"not {mutations}")
+    arrive(spark, source, area, "mutation_calls")
+    run_to_end(start_stage_mutations(spark, area, out, ck))
+    arrive(spark, source, area, "meta_files", mutations)
+    for _ in range(2):
+        run_to_end(start_stage_mutations(spark, area, out, ck))
+        assert staged_calls(spark, out).count() == 5
+
+
+def test_a_rerun_drops_rows_of_files_that_are_gone(spark, tmp_path):
+    first, second, wh = (str(tmp_path / n) for n in ("first", "second", "wh"))
+    meta, lines, calls = demo_study("drop/11111111", "demo", CS)
+    write_area(spark, first, [(meta, lines, calls)], staged_log(CS))
+    write_area(spark, second, [([m for m in meta if "meta_rna" not in m[0]], lines, calls)], staged_log(CS))
+    rows = [{r.target: r.rows for r in StageJob(StudyInputs(spark, area), wh, change_sets=[CS]).run().collect()}
+            for area in (first, second)]
+    assert rows[0].pop("mrna_expression") == 3 and rows[0] == rows[1]
