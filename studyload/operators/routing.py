@@ -44,7 +44,6 @@ ROUTES = [
 ]
 
 # Targets loaded by melting a gene-by-sample matrix (Hugo_Symbol required).
-GENE_MATRIX_TARGETS = ("copy_number_alteration_continuous", "mrna_expression")
 
 
 def route_table(spark: SparkSession, extra_routes: list[tuple[str, str, str]] | None = None) -> DataFrame:
