@@ -43,8 +43,6 @@ ROUTES = [
     ("GENERIC_ASSAY", "CATEGORICAL", "generic_assay"),
 ]
 
-# Targets loaded by melting a gene-by-sample matrix (Hugo_Symbol required).
-
 
 def route_table(spark: SparkSession, extra_routes: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """The route pairs as a literal relation (so the planner knows it is tiny)."""
