@@ -3,16 +3,19 @@
 Strict patterns find e-mail and IP addresses, card and phone numbers in their
 usual form. Generous generators propose everything that comes near: addresses
 spelt out, numbers without their prefix. Boosted trees judge each candidate by
-its form and by the words around it. They learn from a bounded sample of the
-corpus: what the strict patterns accept there, also rewritten in looser forms,
-against the other candidates; a threshold calibrated on a part held out of
-learning selects what is added.
+its form and by the words around it.
+They learn from a bounded sample of the corpus: what the strict patterns accept
+there, rewritten in looser forms, against the same rewritten so that it cannot
+be personal data. Other candidates of the corpus may be real and teach nothing.
+A threshold for each kind, calibrated on a part held out of learning, selects
+what is added.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -74,11 +77,12 @@ def features(text: str, span: Span) -> list[float]:
     inner, before, after = text[start:end], text[max(0, start - CONTEXT):start], text[end:end + 1]
     digits = digits_of(inner)
     groups = re.findall("[0-9]+", inner)
-    return [BASE_KINDS.index(kind), len(inner), len(digits), len(groups), max(map(len, groups), default=0),
+    return [BASE_KINDS.index(kind), len(inner), len(digits), len(groups), max(map(len, groups), default=0), *map(len, [*groups, "", "", ""][:3]),
             float(bool(digits) and luhn(digits)), inner.count("("), inner.count("."), inner.count("-"), inner.count(" "),
             float("@" in inner), float("dot" in inner or "at" in inner.split()), float(any(len(g) > 1 and g[0] == "0" for g in groups)),
             max(map(int, groups), default=0) <= 255, float(before[-1:].isalnum() or before[-1:] in "+.-/" and before != ""),
-            float(after.isalnum()), *(float(bool(c.search(before))) for c in CUES)]
+            float(after.isalnum()), float(bool(re.search(r"[0-9][ ./_-]{1,3}$", before))),
+            float(bool(re.match(r"[ ./_-]{1,3}[0-9]", text[end:end + 4]))), float(". " in inner), *(float(bool(c.search(before))) for c in CUES)]
 
 
 def looser(kind: str, text: str) -> Iterable[str]:
@@ -89,40 +93,78 @@ def looser(kind: str, text: str) -> Iterable[str]:
         yield f"{name} at {host.replace('.', ' dot ')}"
         yield f"{name}(at){host.replace('.', '(dot)')}"
     elif kind == "phone":
-        yield re.sub(r"^\+[0-9]{1,3}[ .-]?", "", text)
+        yield (national := re.sub(r"^\+[0-9]{1,3}[ .-]?", "", text))
+        for sign in " .-":
+            yield sign.join(re.findall("[0-9]+", national))
     elif kind == "card":
-        digits = digits_of(text)
-        yield " / ".join(digits[i:i + 4] for i in range(0, len(digits), 4))
+        for sign in (" / ", ".", "_"):
+            yield sign.join(fours(digits_of(text)))
     elif kind == "ip":
         yield text.replace(".", "[.]")
+        yield text.replace(".", " . ")
+
+
+def impossible(kind: str, text: str, shapes: set[tuple[int, ...]]) -> Iterable[str]:
+    """A strict match rewritten so that it comes near, but cannot be personal data.
+
+    ``shapes`` has the lengths of the digit groups in which known phone numbers are written.
+    """
+    digits = digits_of(text)
+    if kind == "email":  # a sentence ends where the host would go on
+        name, _, host = text.partition("@")
+        yield f"{name} at {host.replace('.', '. ')}"
+        yield f"{name} @ {host.replace('.', '. ')}"
+    elif kind == "phone":  # groups in which no number is written
+        others = [s for s in product((2, 3, 4), (3, 4), (3, 4)) if s not in shapes]
+        for at, (a, b, c) in enumerate(others):
+            if at % 3 == int(digits) % 3:
+                row = digits[::-1] + digits
+                yield " .-"[int(digits) // 3 % 3].join((row[:a], row[a:a + b], row[a + b:a + b + c]))
+    elif kind == "card":  # the last digit does not check the others
+        wrong = digits[:-1] + str((int(digits[-1]) + 1 + int(digits[:4]) % 9) % 10)
+        for sign in (" / ", ".", "_"):
+            yield sign.join(fours(wrong))
+    elif kind == "ip":  # a part above 255
+        first, _, rest = text.partition(".")
+        for sign in (".", "[.]", " . "):
+            yield f"{256 + int(first)}.{rest}".replace(".", sign)
+
+
+def fours(digits: str) -> list[str]:
+    return [digits[i:i + 4] for i in range(0, len(digits), 4)]
+
+
+def digit_groups(text: str) -> tuple[int, ...]:
+    return tuple(map(len, re.findall("[0-9]+", text)))
 
 
 class PersonalDataModel:
-    """Trees over candidates and the score from which each is taken."""
+    """Trees over candidates and, for each kind, the score from which one is taken."""
 
     def __init__(self, texts: list[str]):
         rows, labels = [], []
-        for text in texts:
-            strict = strict_spans(text)
-            for span in outside(candidates(text), strict):
-                rows.append(features(text, span))
-                labels.append(0)
-            for kind, start, end in strict:
-                for form in looser(kind, text[start:end]):
-                    changed = text[max(0, start - 2 * CONTEXT):start] + form + text[end:end + CONTEXT]
-                    at = min(start, 2 * CONTEXT)
-                    near = [s for s in candidates(changed) if s[0] == kind and s[1] <= at + 1 and s[2] >= at + len(form) - 1]
-                    rows += [features(changed, s) for s in near[:1]]
-                    labels += [1] * len(near[:1])
-        table, known = np.array(rows, dtype=np.float64).reshape(len(rows), -1), np.array(labels, dtype=np.float64)
-        aside = np.arange(len(known)) % 4 == 0
-        self.trees, self.limit = None, 1.0
-        if known[~aside].any() and known[aside].any():
-            self.trees = BoostedTrees(table[~aside], known[~aside])
-            order = np.argsort(-(scores := self.trees.score(table[aside])), kind="stable")
-            right = np.cumsum(known[aside][order]) / np.arange(1, len(order) + 1)
-            last = np.flatnonzero((right >= PRECISION) & (scores[order] >= 0.5))
-            self.limit = float(scores[order][last[-1]]) if len(last) else 1.0
+        known = [(text, *span) for text in texts for span in strict_spans(text)]
+        shapes = {digit_groups(form) for text, kind, start, end in known if kind == "phone"
+                  for form in looser(kind, text[start:end])}
+        for text, kind, start, end in known:
+            before, inner, after = text[max(0, start - 2 * CONTEXT):start], text[start:end], text[end:end + CONTEXT]
+            forms = [(form, True) for form in looser(kind, inner)] + [(form, False) for form in impossible(kind, inner, shapes)]
+            for form, real in forms:
+                changed, first, last = before + form + after, len(before), len(before) + len(form)
+                for span in candidates(changed):
+                    if span[1] < last and span[2] > first:  # only a whole one of the right kind is right
+                        whole = span[0] == kind and span[1] <= first + 1 and span[2] >= last - 1
+                        rows.append(features(changed, span))
+                        labels.append(float(real and whole))
+        table, right = np.array(rows, dtype=np.float64).reshape(len(rows), -1), np.array(labels, dtype=np.float64)
+        aside = np.random.default_rng(5).permutation(len(right)) % 4 == 0
+        self.trees, self.limits = None, {}
+        if right[~aside].any() and right[aside].any():
+            self.trees = BoostedTrees(table[~aside], right[~aside])
+            scores = self.trees.score(table[aside])
+            for number, kind in enumerate(BASE_KINDS):
+                own = table[aside][:, 0] == number
+                self.limits[kind] = least_score(scores[own], right[aside][own])
 
     def find(self, text: str) -> list[Span]:
         """All spans by start, then kind: the strict ones, and accepted candidates beside them."""
@@ -130,11 +172,24 @@ class PersonalDataModel:
         near = outside(candidates(text), found) if self.trees else []
         if near:
             scores = self.trees.score(np.array([features(text, s) for s in near], dtype=np.float64))
-            found += [(f"near_{s[0]}", *s[1:]) for s, score in zip(near, scores) if score >= self.limit]
+            found += [(f"near_{s[0]}", *s[1:]) for s, score in zip(near, scores) if score >= self.limits[s[0]]]
         kinds = [*BASE_KINDS, *(f"near_{k}" for k in BASE_KINDS)]
         return sorted(found, key=lambda s: (s[1], kinds.index(s[0])))
 
 
+def least_score(scores: np.ndarray, right: np.ndarray) -> float:
+    """A score of 0.5 or more from which on the wanted share of candidates is right; infinite if there is none.
+
+    It lies halfway between the last candidate taken and the next one.
+    """
+    order = np.argsort(-scores, kind="stable")
+    share = np.cumsum(right[order]) / np.arange(1, len(order) + 1)
+    last = np.flatnonzero((share >= PRECISION) & (scores[order] >= 0.5))
+    if not len(last):
+        return float("inf")
+    return max(0.5, float(np.append(scores[order], 0.0)[last[-1]:last[-1] + 2].mean()))
+
+
 def fit_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       rows: int = SAMPLE_ROWS) -> PersonalDataModel:
     """Learn from the surroundings of numbers and addresses in at most ``rows`` documents, picked by a hash."""
