@@ -3,7 +3,7 @@
 Strict patterns find e-mail and IP addresses, card and phone numbers in their
 usual form. Generous generators propose everything that comes near: addresses
 spelt out, numbers without their prefix. Boosted trees judge each candidate by
-its form and by the words around it.
+its form and by the words around it; of those that overlap, the best one counts.
 They learn from a bounded sample of the corpus: what the strict patterns accept
 there, rewritten in looser forms, against the same rewritten so that it cannot
 be personal data. Other candidates of the corpus may be real and teach nothing.
@@ -169,10 +169,11 @@ class PersonalDataModel:
     def find(self, text: str) -> list[Span]:
         """All spans by start, then kind: the strict ones, and accepted candidates beside them."""
         found = strict_spans(text)
-        near = outside(candidates(text), found) if self.trees else []
+        near = [s for s in candidates(text) if outside([s], found)] if self.trees else []
         if near:
             scores = self.trees.score(np.array([features(text, s) for s in near], dtype=np.float64))
-            found += [(f"near_{s[0]}", *s[1:]) for s, score in zip(near, scores) if score >= self.limits[s[0]]]
+            taken = [(-score, s[1] - s[2], s) for s, score in zip(near, scores) if score >= self.limits[s[0]]]
+            found += [(f"near_{s[0]}", *s[1:]) for s in outside([s for *_, s in sorted(taken)], found)]
         kinds = [*BASE_KINDS, *(f"near_{k}" for k in BASE_KINDS)]
         return sorted(found, key=lambda s: (s[1], kinds.index(s[0])))
 
