@@ -28,6 +28,7 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 ASSIGN_LENGTH = 12
 
 ASSIGNING_LINE = re.compile(r"[^\n]*[=:][^\n]*")
+NEXT_LINE = re.compile(r"\n([^\n]*)")
 LEXEME = re.compile(r"""
     (?P<string>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')
   | (?P<assign>:=|=>|=(?!=)|:(?![:/]))
@@ -61,16 +62,42 @@ def literal_score(literal: str) -> float:
     return min(1.0, entropy / 4 + 0.15 * (kinds - 1)) if kinds > 1 else 0.0
 
 
+def lexemes_of(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
+    return [(m.lastgroup, m.start(), m.end()) for m in LEXEME.finditer(text, start, end)]
+
+
+def assigning_lexemes(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
+    """Lexemes of a line, and of the next one if the line ends before its value."""
+    lexemes = lexemes_of(text, start, end)
+    last = len(lexemes)
+    while last and text[lexemes[last - 1][1]:lexemes[last - 1][2]] in ("\\", "("):
+        last -= 1
+    following = NEXT_LINE.match(text, end)
+    if not last or lexemes[last - 1][0] != "assign" or not following:
+        return lexemes
+    value = lexemes_of(text, *following.span(1))
+    is_key = len(value) > 1 and value[1][0] == "assign"
+    return lexemes if is_key else lexemes[:last] + value
+
+
+def target_name(text: str, before: list[tuple[str, int, int]]) -> str | None:
+    """The name that the lexemes before a sign end in: password, "password" or config["password"]."""
+    if len(before) > 3 and [text[a:b] for _, a, b in before[-3::2]] == ["[", "]"]:
+        before = before[:-1]
+    kind, start, end = before[-1] if before else ("", 0, 0)
+    return text[start:end].strip("\"'") if kind in ("name", "string") else None
+
+
 def assignments(text: str) -> tuple[dict[str, list[tuple[int, int]]], dict[str, set[str]]]:
     """Literals (start, end) by the name they are assigned to, and names by the name they are assigned to."""
     literals: dict[str, list[tuple[int, int]]] = {}
     names: dict[str, set[str]] = {}
     for line in ASSIGNING_LINE.finditer(text):
-        lexemes = [(m.lastgroup, m.start(), m.end()) for m in LEXEME.finditer(text, line.start(), line.end())]
+        lexemes = assigning_lexemes(text, *line.span())
         for at, (kind, _, _) in enumerate(lexemes):
-            if kind != "assign" or not at or lexemes[at - 1][0] not in ("name", "string"):
+            target = target_name(text, lexemes[max(0, at - 4):at]) if kind == "assign" else None
+            if target is None:
                 continue
-            target = text[lexemes[at - 1][1]:lexemes[at - 1][2]].strip("\"'")
             value = at + 1
             while value < len(lexemes):  # "a" + b + "c"
                 part, start, end = lexemes[value]
