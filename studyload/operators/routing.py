@@ -43,6 +43,15 @@ ROUTES = [
     ("GENERIC_ASSAY", "CATEGORICAL", "generic_assay"),
 ]
 
+# Pairs of the files that only an annex brings.
+ANNEX_ROUTES = [
+    ("DRIVER_ANNOTATION", "DRIVER_ANNOTATION", "driver_annotations"),
+    ("RESOURCE", "DEFINITION", "resource_definition"),
+    ("RESOURCE", "STUDY", "resource_study"),
+    ("RESOURCE", "PATIENT", "resource_patient"),
+    ("RESOURCE", "SAMPLE", "resource_sample"),
+]
+
 
 def route_table(spark: SparkSession, extra_routes: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """The route pairs as a literal relation (so the planner knows it is tiny)."""

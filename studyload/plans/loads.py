@@ -65,7 +65,7 @@ SV_COLUMNS = {
     "comments": "string",
 }
 SV_REQUIRED = ("sample_id", "sv_status", "ncbi_build")
-# Staging columns of records with declared but unrouted tables.
+# Staging columns of records that an annex brings.
 DRIVER_ANNOTATION_COLUMNS = {"hugo_symbol": "string", "entrez_gene_id": "int", "sample_id": "string",
                              "cbp_driver": "string", "cbp_driver_annotation": "string",
                              "cbp_driver_tiers": "string", "cbp_driver_tiers_annotation": "string"}
@@ -316,12 +316,12 @@ class Staging:
         return self._record_rows(self._records("structural_variant", columns), columns, SV_REQUIRED)
 
     def driver_annotations(self, target: str = "driver_annotations") -> DataFrame:
-        """Driver annotation records of files routed to ``target`` (needs an extra route)."""
+        """Driver annotation records of files routed to ``target``."""
         return self._record_rows(self._records(target, DRIVER_ANNOTATION_COLUMNS), DRIVER_ANNOTATION_COLUMNS,
                                  ("sample_id",))
 
     def resources(self, level: str, target: str | None = None) -> DataFrame:
-        """Resource definitions or study, patient or sample links (needs an extra route)."""
+        """Resource definitions or study, patient or sample links."""
         cols = RESOURCE_COLUMNS[level]
         return self._record_rows(self._records(target or f"resource_{level}", cols), cols,
                                  RESOURCE_REQUIRED[level])

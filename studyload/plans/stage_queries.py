@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyload.operators.routing import ANNEX_ROUTES
 from studyload.plans.checks import check_inputs as _check_inputs
 from studyload.plans.loads import SV_COLUMNS, Staging
 from studyload.sources import lines as _lines
@@ -141,15 +142,24 @@ def load_mutsig_genes(spark, root):
                                                       "p", "q")
 
 
+# Driver columns as annex files name them.
+DRIVER_NAMES = {name: f"cbp_{name.lower()}"
+                for name in ("Driver", "Driver_Annotation", "Driver_Tiers", "Driver_Tiers_Annotation")}
+
+
+def annex_staging(spark: SparkSession, root: str, extra_routes=None) -> Staging:
+    return Staging(StudyInputs(spark, root).with_annex(), extra_routes=[*ANNEX_ROUTES, *(extra_routes or [])],
+                   header_renames={"driver_annotations": DRIVER_NAMES})
+
+
 def load_driver_annotations(spark, root, extra_routes=None):
     """Driver annotation records (gene, sample, driver call and tier with their
-    annotations) of every file routed to the driver annotation table.
+    annotations) of every such file of the upload area and its annex.
 
-    The standard route list has no (alteration type, datatype) pair for such
-    files, so uploads only reach this table through ``extra_routes`` rows
-    ending in ``"driver_annotations"``; without them the result is empty.
+    Files of other type pairs reach this table through ``extra_routes`` rows
+    ending in ``"driver_annotations"``.
     """
-    return staging(spark, root, extra_routes).driver_annotations().select(
+    return annex_staging(spark, root, extra_routes).driver_annotations().select(
         "meta_path", "line_no", "hugo_symbol", "entrez_gene_id", "sample_id", "cbp_driver",
         "cbp_driver_annotation", "cbp_driver_tiers", "cbp_driver_tiers_annotation", "other")
 
@@ -161,11 +171,12 @@ def load_resources(spark, root, extra_routes=None):
     """Resource definitions and study, patient and sample resource links, one
     row per record, tagged with its level; columns a level lacks are NULL.
 
-    Files reach these tables only through ``extra_routes`` rows ending in
+    Files of the upload area and its annex are read. Those of other type pairs
+    reach these tables through ``extra_routes`` rows ending in
     ``"resource_definition"``, ``"resource_study"``, ``"resource_patient"`` or
-    ``"resource_sample"``; the standard route list has none.
+    ``"resource_sample"``.
     """
-    st = staging(spark, root, extra_routes)
+    st = annex_staging(spark, root, extra_routes)
     parts = [st.resources(level).withColumn("level", F.lit(level)) for level in RESOURCE_LEVELS]
     out = parts[0]
     for p in parts[1:]:

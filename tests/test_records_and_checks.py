@@ -168,3 +168,26 @@ def test_resources_under_extra_route(spark, annotated):
     assert got == [("definition", "PATH", "Pathology slide", 1, 2, None, None, None),
                    ("patient", "PATH", None, None, None, "P1", None, "https://example.org/p1"),
                    ("sample", "PATH", None, None, None, "P1", "S1", "https://example.org/s1")]
+
+
+def test_annex_files_are_staged(spark, tmp_path):
+    """A made-up study whose driver annotations and resources come in the annex."""
+    root, base = str(tmp_path), "drop/bbbbbbbb/demo"
+    write_area(spark, root, [demo_study("drop/bbbbbbbb", "demo", CS1)], staged_log(CS1))
+    files = {
+        ("DRIVER_ANNOTATION", "DRIVER_ANNOTATION"): [
+            f"Hugo_Symbol{T}Entrez_Gene_Id{T}SAMPLE_ID{T}Driver{T}Driver_Annotation{T}Driver_Tiers{T}Driver_Tiers_Annotation",
+            f"GA{T}1{T}S1{T}Putative_Driver{T}hotspot{T}Tier 1{T}known"],
+        ("RESOURCE", "DEFINITION"): [f"RESOURCE_ID{T}DISPLAY_NAME{T}RESOURCE_TYPE", f"PATH{T}Slide{T}SAMPLE"],
+        ("RESOURCE", "STUDY"): [f"RESOURCE_ID{T}URL", f"PATH{T}https://example.org/s"],
+        ("RESOURCE", "PATIENT"): [f"PATIENT_ID{T}RESOURCE_ID{T}URL", f"P1{T}PATH{T}https://example.org/p"],
+        ("RESOURCE", "SAMPLE"): [f"PATIENT_ID{T}SAMPLE_ID{T}RESOURCE_ID{T}URL", f"P1{T}S1{T}PATH{T}https://example.org/x"],
+    }
+    meta = [(f"{base}/meta_{b}.txt", CS1, f"genetic_alteration_type: {a}\ndatatype: {b}\ndata_filename: {b}.txt\n") for a, b in files]
+    lines = [(f"{base}/{b}.txt", i + 1, text) for (_, b), rows in files.items() for i, text in enumerate(rows)]
+    spark.createDataFrame(meta, "meta_path string, change_set_id string, body string").write.parquet(f"{root}/annex_files.parquet")
+    spark.createDataFrame(lines, "file_path string, line_no long, line string").write.parquet(f"{root}/annex_lines.parquet")
+    row, = stage_queries.load_driver_annotations(spark, root).collect()
+    assert (row.sample_id, row.cbp_driver, row.cbp_driver_annotation, row.cbp_driver_tiers, row.cbp_driver_tiers_annotation,
+            row.other) == ("S1", "Putative_Driver", "hotspot", "Tier 1", "known", {})
+    assert sorted(r.level for r in stage_queries.load_resources(spark, root).collect()) == ["definition", "patient", "sample", "study"]
