@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyload.llm import personal_data, secret_scan
 from studyload.llm.bpe import default_tokenizer
+from studyload.llm.components import written_again
 from studyload.llm.encoding import encode_documents
+from studyload.llm.histogram_packing import pack_tokens
 from studyload.llm.near_duplicates import near_duplicate_groups
 from studyload.llm.packing import pack_documents
 from studyload.llm.personal_data import fit_personal_data, scan_personal_data
@@ -15,11 +20,16 @@ from studyload.llm.quality import fit_quality, judge_quality
 from studyload.llm.repeated_text import remove_repeated_text
 from studyload.llm.secret_scan import scan_secrets
 from studyload.llm.spans import count_of, written
+from studyload.llm.token_alignment import align_documents, aligner, score_links
 from studyload.llm.token_files import read_token_files, with_checksum, write_token_files
 from studyload.llm.toxicity import fit_toxicity, score_toxicity
+from studyload.llm.vector_codes import code_vectors
 from studyload.llm.vector_duplicates import vector_links
 from studyload.session import scratch_dir
 
+# Labels whose sums are sent to every task; more are joined by shuffling.
+BROADCAST_LABELS = 100_000
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -45,6 +55,21 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(spark, read(spark, folder, "documents"), default_tokenizer(), end_id=1)
 
 
+def tightly_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document piece in full sequences of 2048 byte-level tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_tokens(spark, read(spark, folder, "documents"), tokenizer, end_id=1)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and in the whole corpus."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = align_documents(read(spark, folder, "documents"), *files)
+    scored = score_links(spark, aligned.withColumn("groups_sha256", digest).drop("groups"), len(aligner(*files).b_names))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule statistics of every document and whether it is good enough to keep."""
     documents = read(spark, folder, "documents")
@@ -93,6 +118,18 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("id") == F.col("component")).alias("kept"))
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all vectors, what they lose of each vector and of each label's vectors."""
+    rows, books = code_vectors(spark, read(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    rows = written_again(spark, rows, "codes")
+    labels = rows.groupBy("label").agg(F.sum("error").alias("label_error"))
+    if labels.count() <= BROADCAST_LABELS:
+        labels = F.broadcast(labels)
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return rows.join(labels, rows["label"].eqNullSafe(labels["label"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages that occur elsewhere are removed."""
     cleaned = remove_repeated_text(spark, read(spark, folder, "documents"))
