@@ -49,20 +49,12 @@ DISCRETE_LONG_COLUMNS = {"hugo_symbol": "string", "entrez_gene_id": "int", "samp
                          "value": "string"}
 SV_COLUMNS = {
     "sample_id": "string", "sv_status": "string", "site1_hugo_symbol": "string",
-    "site1_ensembl_transcript_id": "string", "site1_entrez_gene_id": "int",
-    "site1_region_number": "bigint", "site1_region": "string", "site1_chromosome": "string",
-    "site1_contig": "string", "site1_position": "bigint", "site1_description": "string",
-    "site2_hugo_symbol": "string", "site2_ensembl_transcript_id": "string",
-    "site2_entrez_gene_id": "int", "site2_region_number": "bigint", "site2_region": "string",
-    "site2_chromosome": "string", "site2_contig": "string", "site2_position": "bigint",
-    "site2_description": "string", "site2_effect_on_frame": "string", "ncbi_build": "string",
+    "site1_entrez_gene_id": "int", "site1_chromosome": "string", "site1_position": "bigint",
+    "site2_hugo_symbol": "string", "site2_entrez_gene_id": "int", "site2_chromosome": "string",
+    "site2_position": "bigint", "site2_effect_on_frame": "string", "ncbi_build": "string",
     "class": "string", "tumor_split_read_count": "bigint", "tumor_paired_end_read_count": "bigint",
-    "event_info": "string", "connection_type": "string", "breakpoint_type": "string",
-    "annotation": "string", "dna_support": "string", "rna_support": "string",
-    "sv_length": "bigint", "normal_read_count": "bigint", "tumor_read_count": "bigint",
-    "normal_variant_count": "bigint", "tumor_variant_count": "bigint",
-    "normal_paired_end_read_count": "bigint", "normal_split_read_count": "bigint",
-    "comments": "string",
+    "event_info": "string", "dna_support": "string", "rna_support": "string",
+    "sv_length": "bigint", "comments": "string",
 }
 SV_REQUIRED = ("sample_id", "sv_status", "ncbi_build")
 # Staging columns of records that an annex brings.
@@ -311,9 +303,9 @@ class Staging:
         b = self._records("mutsig", MUTSIG_COLUMNS).where(header_collision(F.col("norm_header")).isNull())
         return self._record_rows(b, MUTSIG_COLUMNS, ("rank", "gene")).where(F.col("rank").isNotNull())
 
-    def structural_variants(self, columns: dict[str, str] = SV_COLUMNS) -> DataFrame:
-        """Structural-variant records; header names beyond ``columns`` go to ``other``."""
-        return self._record_rows(self._records("structural_variant", columns), columns, SV_REQUIRED)
+    def structural_variants(self) -> DataFrame:
+        """Structural-variant records; header names that no column has go to ``other``."""
+        return self._record_rows(self._records("structural_variant", SV_COLUMNS), SV_COLUMNS, SV_REQUIRED)
 
     def driver_annotations(self, target: str = "driver_annotations") -> DataFrame:
         """Driver annotation records of files routed to ``target``."""

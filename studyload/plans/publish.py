@@ -320,7 +320,7 @@ class PublishPlan:
         and the dropped-row report all read it, and the MAF table is the
         largest input, so it is scanned and typed a single time.
         """
-        checkpoint_root(self.st.inputs.spark)
+        checkpoint_root(self.order.sparkSession)
         return self._seq(self.st.mutation_calls()).checkpoint(eager=True)
 
     @cached_property

@@ -185,16 +185,11 @@ def load_resources(spark, root, extra_routes=None):
                       "description", "open_by_default", "priority", "patient_id", "sample_id", "url", "other")
 
 
-SV_OUTPUT = ["meta_path", "line_no", "sample_id", "sv_status", "site1_hugo_symbol", "site1_entrez_gene_id",
-             "site1_chromosome", "site1_position", "site2_hugo_symbol", "site2_entrez_gene_id",
-             "site2_chromosome", "site2_position", "site2_effect_on_frame", "ncbi_build", "class",
-             "tumor_split_read_count", "tumor_paired_end_read_count", "event_info", "dna_support",
-             "rna_support", "sv_length", "comments", "other"]
+SV_OUTPUT = ["meta_path", "line_no", *SV_COLUMNS, "other"]
 
 
 def load_structural_variants(spark, root):
-    columns = {name: kind for name, kind in SV_COLUMNS.items() if name in SV_OUTPUT}
-    return staging(spark, root).structural_variants(columns).select(*SV_OUTPUT)
+    return staging(spark, root).structural_variants().select(*SV_OUTPUT)
 
 
 MAF_OUTPUT = ["meta_path", "line_no", "hugo_symbol", "entrez_gene_id", "center", "ncbi_build", "chromosome",

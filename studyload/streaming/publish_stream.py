@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyload.plans.publishing import PublishJob
+from studyload.plans.publishing import PublishJob, read_table, visible_runs
 from studyload.session import scratch_dir
 from studyload.sources.tables import StudyInputs
 from studyload.streaming.sources import run_to_end, table_stream
@@ -39,11 +39,10 @@ def start_publish_stream(spark: SparkSession, root: str, warehouse: str, checkpo
 
 
 def published_sequence(spark: SparkSession, warehouse: str) -> DataFrame:
-    job = PublishJob(StudyInputs(spark, warehouse), warehouse)
-    seq = job._read("publish_sequence")
+    seq = read_table(spark, f"{warehouse}/publish_sequence")
     if seq is None:
         return spark.createDataFrame([], "change_set_id string, seq int")
-    return seq.join(job.finished_runs(), ["change_set_id", "publish_run"], "left_semi").select(
+    return seq.join(visible_runs(spark, warehouse), ["change_set_id", "publish_run"], "left_semi").select(
         "change_set_id", F.col("seq").cast("int").alias("seq"))
 
 
