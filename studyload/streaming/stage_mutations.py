@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from studyload.plans.loads import Staging
+from studyload.plans.staged import STAGED_COLUMNS as STAGED_TABLES
 from studyload.session import scratch_dir
 from studyload.sources.lines import by_path
 from studyload.sources.tables import StudyInputs
 from studyload.streaming.sources import run_to_end, table_stream
 
+MAF_SCHEMA = STAGED_TABLES["maf"]
 STAGED_COLUMNS = ["meta_path", "line_no", "tumor_sample_barcode", "hugo_symbol", "start_position"]
 
 
@@ -63,7 +65,9 @@ def start_stage_mutations(spark: SparkSession, root: str, out: str, checkpoint:
 
 
 def staged_calls(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/maf")
+    """All staged records; none if only records without metadata have arrived."""
+    columns = f"{MAF_SCHEMA}, other map<string, string>, change_set_id string, batch long"
+    return spark.read.schema(columns).parquet(f"{out}/maf")
 
 
 def stage_mutation_files_stream(spark: SparkSession, root: str) -> DataFrame:

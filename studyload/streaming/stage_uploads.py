@@ -1,14 +1,20 @@
-"""Stage uploads as their metadata, data lines and mutation records arrive, in any order.
+"""Stage uploads that arrive piece by piece, in any order, each once it is complete.
 
-The three tables are read as streams. Whatever arrives names its change sets,
-by itself or through the manifest, and each micro-batch stages these anew from
-all that is there, replacing their partitions; other change sets are not read.
-A change set gets its one FINISHED_STAGING row once no routed file of it is
-missing. As a batch replaces what it stages, a replay or restart repeats nothing.
+Nothing in an upload says which of its lines is the last. So the three tables are read as
+streams only to note when something of a change set last arrived; once it has been quiet for
+a while, all of it is staged at once and its one FINISHED_STAGING row is logged. Metadata may
+name files that never come: these count as missing and hold nothing up.
+
+If more arrives later, the change set is staged again after the next quiet while, without a
+second status row. Notes of arrivals are overwritten when a micro-batch is replayed, and a
+change set counts as staged only when its tables are written, so a crash loses and repeats
+nothing.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -20,10 +26,62 @@ from studyload.sources.tables import StudyInputs
 from studyload.streaming.sources import run_to_end, table_stream
 
 COUNT_SCHEMA = "change_set_id string, target string, rows bigint"
+ARRIVALS = "change_set_id string, file_path string, arrived_at timestamp"
+STAGED = "change_set_id string, staged_at timestamp"
+QUIET = timedelta(minutes=10)
+
+
+def now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of small notes, empty before the first one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
+def complete_uploads(spark: SparkSession, inputs: StudyInputs, warehouse: str, quiet: timedelta) -> list[str]:
+    """Change sets of which nothing has arrived for ``quiet``, and something since they were last staged."""
+    arrivals = stored(spark, f"{warehouse}/upload_arrivals", ARRIVALS)
+    files = Staging(inputs).manifest.select(F.col("change_set_id").alias("owner"), F.col("data_path").alias("file_path"))
+    named = arrivals.where("change_set_id is not null").select("change_set_id", "arrived_at")
+    through_files = arrivals.join(files, "file_path").select(F.col("owner").alias("change_set_id"), "arrived_at")
+    last = named.union(through_files).groupBy("change_set_id").agg(F.max("arrived_at").alias("arrived_at"))
+    staged = stored(spark, f"{warehouse}/upload_staged", STAGED).groupBy("change_set_id").agg(F.max("staged_at").alias("staged_at"))
+    due = last.join(staged, "change_set_id", "left").where(
+        (F.col("arrived_at") <= F.lit(now() - quiet)) & (F.col("staged_at").isNull() | (F.col("arrived_at") > F.col("staged_at"))))
+    return sorted(r["change_set_id"] for r in due.collect())  # the work list
 
-def start_stage_uploads(spark: SparkSession, root: str, warehouse: str, checkpoint: str,
-                        trigger: dict | None = None, max_files_per_trigger: int | None = None):
+
+def stage_complete_uploads(spark: SparkSession, root: str, warehouse: str, quiet: timedelta = QUIET) -> list[str]:
+    """Stage every upload that has become complete; returns their change sets.
+
+    The stream calls this whenever something arrives. A scheduler may call it as well, so that
+    the last uploads need not wait for the next arrival.
+    """
+    begun, inputs = now(), StudyInputs(spark, root)
+    due = complete_uploads(spark, inputs, warehouse, quiet)
+    if due:
+        job = StageJob(inputs, warehouse, change_sets=due)
+        log = stored(spark, job.path("stage_change_set"), LOG_SCHEMA).where(F.col("change_set_id").isin(due))
+        logged = {(r["change_set_id"], r["status"]) for r in log.select("change_set_id", "status").distinct().collect()}
+        unlogged = lambda status: [c for c in due if (c, status) not in logged]
+        if unlogged("STARTED_STAGING"):
+            job.log(unlogged("STARTED_STAGING"), "STARTED_STAGING")
+        job.stage()
+        if unlogged("FINISHED_STAGING"):
+            job.log(unlogged("FINISHED_STAGING"), "FINISHED_STAGING")
+        spark.createDataFrame([(c, begun) for c in due], STAGED).write.mode("append").parquet(f"{warehouse}/upload_staged")
+    return due
+
+
+def start_stage_uploads(spark: SparkSession, root: str, warehouse: str, checkpoint: str, trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None, quiet: timedelta = QUIET):
     def arriving(table: str, column: str) -> DataFrame:
         return table_stream(spark, root, table, max_files_per_trigger).select(column)
 
@@ -31,45 +89,19 @@ def start_stage_uploads(spark: SparkSession, root: str, warehouse: str, checkpoi
                 .unionByName(arriving("data_lines", "file_path"), allowMissingColumns=True)
                 .unionByName(arriving("mutation_calls", "file_path"), allowMissingColumns=True))
 
-    def logged(status: str, change_sets: list[str]) -> set[str]:
-        try:
-            log = spark.read.schema(LOG_SCHEMA).parquet(f"{warehouse}/stage_change_set")
-        except AnalysisException:  # nothing is logged yet
-            return set()
-        found = log.where((F.col("status") == status) & F.col("change_set_id").isin(*change_sets))
-        return {r[0] for r in found.select("change_set_id").distinct().collect()}
-
-    def stage(batch: DataFrame, _batch_id: int) -> None:
-        inputs = StudyInputs(spark, root)
-        manifest = Staging(inputs).manifest
-        new = batch.distinct().checkpoint()
-        files = manifest.select("change_set_id", F.col("data_path").alias("file_path"))
-        named = manifest.join(new, "change_set_id", "left_semi").select("change_set_id")
-        # The work list: one id per change set of which something has arrived.
-        touched = [r[0] for r in named.union(files.join(new, "file_path", "left_semi").select("change_set_id"))
-                   .distinct().collect()]
-        if not touched:
-            return
-        job = StageJob(inputs, warehouse, change_sets=touched)
-        started = set(touched) - logged("STARTED_STAGING", touched)
-        if started:
-            job.log(sorted(started), "STARTED_STAGING")
-        job.stage()
-        missing = spark.read.schema("path string, rule string, change_set_id string").parquet(job.path("check_inputs")).where(
-            (F.col("rule") == "missing_data_file") & F.col("change_set_id").isin(*touched))
-        waiting = {r[0] for r in missing.select("change_set_id").distinct().collect()}
-        finished = set(touched) - waiting - logged("FINISHED_STAGING", touched)
-        if finished:
-            job.log(sorted(finished), "FINISHED_STAGING")
-
-    return (arrivals.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint)
+    def note(batch: DataFrame, batch_id: int) -> None:
+        (batch.distinct().withColumn("arrived_at", F.lit(now()))
+         .write.mode("overwrite").parquet(f"{warehouse}/upload_arrivals/batch={batch_id}"))
+        stage_complete_uploads(spark, root, warehouse, quiet)
+
+    return (arrivals.writeStream.foreachBatch(note).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def stage_uploads_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream everything that is there, then stage all of it, as nothing more will come."""
     base = scratch_dir(spark, "stage-uploads")
     run_to_end(start_stage_uploads(spark, root, f"{base}/warehouse", f"{base}/checkpoint"))
-    try:
-        return staged_counts(spark, f"{base}/warehouse")
-    except AnalysisException:  # nothing has arrived
+    if not stage_complete_uploads(spark, root, f"{base}/warehouse", quiet=timedelta(0)):
         return spark.createDataFrame([], COUNT_SCHEMA)
+    return staged_counts(spark, f"{base}/warehouse")

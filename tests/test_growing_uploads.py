@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,14 +11,15 @@ from studyload.operators.records import header_collisions
 from studyload.plans.analysis import approx_mutated_samples_per_gene
 from studyload.plans.publishing import PublishJob
 from studyload.plans.stage_queries import SV_OUTPUT, load_structural_variants
-from studyload.plans.staging import StageJob, staged_counts
+from studyload.plans.staging import LOG_SCHEMA, StageJob, staged_counts
 from studyload.sources.tables import StudyInputs
 from studyload.streaming.sources import run_to_end, table_stream
 from studyload.streaming.stage_mutations import staged_calls, start_stage_mutations
-from studyload.streaming.stage_uploads import start_stage_uploads
+from studyload.streaming.stage_uploads import stage_complete_uploads, start_stage_uploads, stored
 from tests.golden import demo_study, staged_log, write_area
 
 CS = "11111111-1111-4111-8111-111111111111"
+OTHER = "22222222-2222-4222-8222-222222222222"
 
 
 def test_all_repeated_header_names_are_reported(spark):
@@ -67,20 +70,39 @@ def arrive(spark, source, area, table, rows=None):
     (found if rows is None else found.where(rows)).write.mode("append").parquet(f"{area}/{table}.parquet")
 
 
-def test_uploads_stage_in_any_order_of_arrival(spark, tmp_path):
+def test_uploads_are_staged_once_they_are_complete(spark, tmp_path):
+    """Files come in pieces; one upload names a file that never comes."""
     source, area, wh, ck = (str(tmp_path / n) for n in ("source", "area", "wh", "ck"))
-    write_area(spark, source, [demo_study("drop/11111111", "demo", CS)], staged_log(CS))
-    rna, mutations = "file_path like '%rna.tsv'", "meta_path like '%meta_mut.txt'"
-    steps = [[("meta_files", f"not {mutations}"), ("data_lines", f"not {rna}"), ("mutation_calls", None)],
-             [("meta_files", mutations), ("data_lines", rna)]]
+    meta, lines, calls = demo_study("drop/22222222", "other", OTHER, with_types=False)
+    late = [x for x in lines if "rna.tsv" not in x[0]]
+    write_area(spark, source, [demo_study("drop/11111111", "demo", CS), (meta, late, calls)], staged_log(CS))
+    rna, mutations, some = "file_path like '%rna.tsv'", "meta_path like '%meta_mut.txt'", "line_no < 5"
+    steps = [[("meta_files", f"not {mutations}"), ("data_lines", f"not {rna}"), ("mutation_calls", some)],
+             [("meta_files", mutations), ("data_lines", rna), ("mutation_calls", f"not {some}")]]
+
+    def finished() -> list[str]:
+        log = stored(spark, f"{wh}/stage_change_set", LOG_SCHEMA).where("status = 'FINISHED_STAGING'")
+        return sorted(r.change_set_id for r in log.collect())
+
     for step in steps:
         for table, rows in step:
             arrive(spark, source, area, table, rows)
         run_to_end(start_stage_uploads(spark, area, wh, ck))
-        finished = spark.read.parquet(f"{wh}/stage_change_set").where("status = 'FINISHED_STAGING'").count()
-        assert finished == (step is steps[-1])
+        assert finished() == []  # more may come
+    assert stage_complete_uploads(spark, area, wh, timedelta(0)) == [CS, OTHER] == finished()
     want = StageJob(StudyInputs(spark, source), str(tmp_path / "batch")).run()
     assert sorted(staged_counts(spark, wh).collect()) == sorted(want.collect())
+    run_to_end(start_stage_uploads(spark, area, wh, ck))  # a restart brings nothing new
+    assert stage_complete_uploads(spark, area, wh, timedelta(0)) == [] and finished() == [CS, OTHER]
+
+
+def test_mutation_records_without_metadata_give_no_rows(spark, tmp_path):
+    source, area, out, ck = (str(tmp_path / n) for n in ("source", "area", "out", "ck"))
+    write_area(spark, source, [demo_study("drop/11111111", "demo", CS)], staged_log(CS))
+    arrive(spark, source, area, "meta_files", "meta_path like '%meta_study.txt'")
+    arrive(spark, source, area, "mutation_calls")
+    run_to_end(start_stage_mutations(spark, area, out, ck))
+    assert staged_calls(spark, out).collect() == []
 
 
 def test_waiting_mutation_records_are_staged_when_their_metadata_arrives(spark, tmp_path):
