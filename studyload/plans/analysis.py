@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from studyload.functions.columns import INT_PATTERN, strip_ws, to_decimal
 from studyload.operators.cooccurrence import co_occurrence_pairs
 from studyload.operators.genes import resolve_genes
+from studyload.plans.clinical_table import merge_clinical, read_clinical_values
 from studyload.plans.loads import Staging
+from studyload.session import scratch_dir
 from studyload.sources.lines import by_path, file_headers, files_of
 from studyload.sources.meta import case_list_members as _case_list_members
 from studyload.sources.tables import StudyInputs
@@ -291,19 +293,12 @@ def merged_clinical_values(st: Staging, log: DataFrame) -> DataFrame:
     v = st.patient_attribute_values().join(finished, "change_set_id")
     rank = F.struct("finished_at", "change_set_id", "line_no", "meta_path")
     return (v.groupBy("cancer_study_identifier", "patient_id", "attribute")
-            .agg(F.max_by(F.struct("value", "change_set_id"), rank).alias("w"))
-            .select("cancer_study_identifier", "patient_id", "attribute", "w.value", "w.change_set_id"))
-
-
-def merge_into(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into ``current`` (same columns plus ``finished_at``): newest change set wins."""
-    keys = ["cancer_study_identifier", "patient_id", "attribute"]
-    both = current.unionByName(updates)
-    rank = F.struct("finished_at", "change_set_id")
-    return (both.groupBy(*keys).agg(F.max_by(F.struct("value", "change_set_id", "finished_at"), rank).alias("w"))
-            .select(*keys, "w.value", "w.change_set_id", "w.finished_at"))
+            .agg(F.max_by(F.struct("value", "change_set_id", "finished_at"), rank).alias("w"))
+            .select("cancer_study_identifier", "patient_id", "attribute", "w.*"))
 
 
 def merge_clinical_values(spark, root):
-    inputs = StudyInputs(spark, root)
-    return merged_clinical_values(Staging(inputs), inputs.change_set_log)
+    """Merge all finished uploads into a clinical table and return it."""
+    inputs, table = StudyInputs(spark, root), scratch_dir(spark, "clinical")
+    merge_clinical(spark, table, merged_clinical_values(Staging(inputs), inputs.change_set_log))
+    return read_clinical_values(spark, table).drop("finished_at", "part")

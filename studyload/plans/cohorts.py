@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +14,7 @@ from studyload.functions.columns import is_decimal_text
 from studyload.operators.correlation import correlated_pairs
 from studyload.operators.intervals import with_interval
 from studyload.plans.loads import Staging
+from studyload.plans.stage_queries import annex_staging
 from studyload.sources.tables import StudyInputs
 
 # A variance this small beside its terms is what rounding leaves of zero.
@@ -105,6 +107,39 @@ def survival_by_mutated_gene(spark: SparkSession, root: str) -> DataFrame:
     return log_rank(patients.drop(*study), mutated.drop(*study))
 
 
+def altered_genes(calls: DataFrame, copies: DataFrame, variants: DataFrame, annotations: DataFrame) -> DataFrame:
+    """One row per study, sample and gene that is mutated, amplified, deleted or rearranged.
+
+    The four kinds of rows are stacked and aggregated once. Driver annotations mark a row, but
+    make none. Rows without a sample or gene do not count.
+    """
+    blank = {"change": F.lit(None).cast("string"), **{c: F.lit(False) for c in ("amplified", "deleted", "rearranged", "driver")}}
+
+    def tagged(rows: DataFrame, sample: str, gene: Column, **marks: Column) -> DataFrame:
+        return rows.select("cancer_study_identifier", F.col(sample).alias("sample_id"), gene.alias("hugo_symbol"),
+                           *(marks.get(name, value).alias(name) for name, value in blank.items()),
+                           F.lit("driver" not in marks).alias("altered"))
+
+    sites = F.explode(F.array_distinct(F.array("site1_hugo_symbol", "site2_hugo_symbol")))
+    rows = [tagged(calls, "tumor_sample_barcode", F.col("hugo_symbol"), change=F.nullif("hgvsp_short", F.lit(""))),
+            tagged(copies.where("value in (2, -2)"), "sample_id", F.col("hugo_symbol"),
+                   amplified=F.col("value") == 2, deleted=F.col("value") == -2),
+            tagged(variants, "sample_id", sites, rearranged=F.lit(True)),
+            tagged(annotations.where("cbp_driver = 'Putative_Driver'"), "sample_id", F.col("hugo_symbol"), driver=F.lit(True))]
+    found = reduce(DataFrame.unionByName, rows).where("sample_id <> '' and hugo_symbol not in ('', 'NA')")
+    return (found.groupBy("cancer_study_identifier", "sample_id", "hugo_symbol")
+            .agg(F.array_sort(F.collect_set("change")).alias("protein_changes"),
+                 *(F.max(c).alias(c) for c in ("amplified", "deleted", "rearranged", "driver", "altered")))
+            .where("altered").drop("altered"))
+
+
+def altered_genes_per_sample(spark: SparkSession, root: str) -> DataFrame:
+    """All altered genes of every sample, as an alteration matrix shows them."""
+    staging = Staging(StudyInputs(spark, root))
+    return altered_genes(staging.mutation_calls(), staging.cna_discrete(), staging.structural_variants(),
+                         annex_staging(spark, root).driver_annotations())
+
+
 def gene_coexpression(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of every pair of genes across the samples of each mRNA expression file."""
     values = Staging(StudyInputs(spark, root)).mrna_expression().where(
