@@ -61,7 +61,7 @@ def findings(staging: Staging, genes: DataFrame, genomes: DataFrame) -> DataFram
              undeclared(counted(samples, "undeclared_patient", "patient_id"), patients, "patient_id"),
              counted(texts, "not_a_number", "attribute"), unknown,
              counted(builds.join(genomes, "name", "left_anti"), "unknown_genome", "name")]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).select(*OWNER, "rule", "subject", "rows")
 
 
 def validate_uploads(inputs: StudyInputs, warehouse: str) -> DataFrame:
