@@ -14,7 +14,8 @@ what is added.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import string
+from collections.abc import Iterable, Iterator
 from itertools import product
 
 import numpy as np
@@ -26,8 +27,10 @@ from studyload.llm.boosting import BoostedTrees
 from studyload.llm.spans import Span, outside, span_column
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An address begins where its name does, which is found backwards from the @; a long run without one costs nothing.
+NAME_LETTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
+HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -55,10 +58,29 @@ def digits_of(text: str) -> str:
     return "".join(re.findall("[0-9]", text))
 
 
+def email_spans(text: str) -> Iterator[Span]:
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in NAME_LETTERS:
+            start -= 1
+        host = HOST.match(text, at + 1) if start < at else None
+        if host:
+            end = host.end()
+            yield "email", start, end
+        at = text.find("@", max(end, at + 1))
+
+
+def ip_part(digits: str) -> bool:
+    """Whether a number of any length is 255 at most."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def strict_spans(text: str) -> list[Span]:
     """What the strict patterns accept, kind by kind, leftmost first."""
-    found = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+    found = list(email_spans(text))
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(map(ip_part, m[0].split(".")))]
     found += [("card", *m.span()) for m in CARD.finditer(text)
               if len(m[0]) >= 14 and 14 <= len(d := digits_of(m[0])) <= 19 and luhn(d)]
     if "+" in text:
@@ -127,7 +149,7 @@ def impossible(kind: str, text: str, shapes: set[tuple[int, ...]]) -> Iterable[s
     elif kind == "ip":  # a part above 255
         first, _, rest = text.partition(".")
         for sign in (".", "[.]", " . "):
-            yield f"{256 + int(first)}.{rest}".replace(".", sign)
+            yield f"{256 + int(first[-3:])}.{rest}".replace(".", sign)
 
 
 def fours(digits: str) -> list[str]:
@@ -156,7 +178,7 @@ class PersonalDataModel:
                         whole = span[0] == kind and span[1] <= first + 1 and span[2] >= last - 1
                         rows.append(features(changed, span))
                         labels.append(float(real and whole))
-        table, right = np.array(rows, dtype=np.float64).reshape(len(rows), -1), np.array(labels, dtype=np.float64)
+        table, right = np.array(rows or np.empty((0, 1)), dtype=np.float64), np.array(labels, dtype=np.float64)
         aside = np.random.default_rng(5).permutation(len(right)) % 4 == 0
         self.trees, self.limits = None, {}
         if right[~aside].any() and right[aside].any():
