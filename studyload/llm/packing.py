@@ -19,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyload.llm.bpe import encoder
 from studyload.llm.texts import map_rows
+from studyload.llm.word_ranks import word_ranks
 from studyload.session import scratch_dir
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
@@ -80,7 +80,7 @@ def pack_documents(spark: SparkSession, documents: DataFrame, tokenizer: str, en
     null document ids are packed like others; no documents give no rows.
     """
     def start():
-        words, part = encoder(tokenizer), TaskContext.get().partitionId()
+        words, part = word_ranks(tokenizer), TaskContext.get().partitionId()
         met: Counter[int] = Counter()
 
         def cut(number, text):

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyload.llm.bpe import encoder
+from studyload.llm.word_ranks import word_ranks
 
 STRIPE_BYTES = 64 << 20
 INDEX_ROWS = 1000
@@ -35,8 +35,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                         ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
     def encode(batches):
-        words, part, place = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], dtype=np.int32)
+        words, part, place = word_ranks(tokenizer), TaskContext.get().partitionId(), 0
+        end = np.array([end_id], dtype=np.uint32)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 some = batch.slice(at, ROWS_AT_ONCE)
@@ -46,7 +46,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                 yield pa.RecordBatch.from_arrays([
                     some.column(0), pa.array(np.full(len(counts), part, dtype=np.int32)),
                     pa.array(place + starts[:-1]), pa.array(counts),
-                    pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(np.concatenate(ids))),
+                    pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(np.concatenate(ids).view(np.int32))),
                 ], schema=schema)
                 place += int(starts[-1])
 
