@@ -1,7 +1,7 @@
 """Removal of long passages that occur more than once in a corpus, exact to the byte.
 
 Every window of 400 bytes is filed under its anchor, the place in it whose next
-16 bytes hash lowest, so equal windows meet whatever surrounds them. Stretches
+128 bytes hash lowest, so equal windows meet whatever surrounds them. Stretches
 of windows that are equal as a whole are settled by counting. What remains are
 the edges of repeated passages: there, windows of one anchor are cut into cells
 of 16 whose common core is replaced by one symbol, and a suffix array over the
@@ -23,10 +23,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from studyload.llm.components import written_again
 from studyload.llm.hashing import MIX, PartHasher, mixed
 from studyload.llm.suffix_groups import suffix_array
-from studyload.llm.texts import map_rows
+from studyload.llm.texts import likely_among, map_rows
 
 WINDOW = 400
-GRAM = 16
+GRAM = 128  # long enough that two places rarely share it by chance
 CELL = 16
 GROUP_STRINGS = 2000
 SYMBOLS_AT_ONCE = 1 << 16
@@ -157,9 +157,9 @@ def repeated_windows(spark: SparkSession, texts: DataFrame) -> DataFrame:
 
     # Anchors with different surroundings, of which some are not settled yet.
     open_ = wholes.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("times").alias("least")).where("kinds > 1 and least = 1")
-    asked = (wholes.join(open_.select("gram"), "gram").select("one.*")
-             .groupBy(doc).agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs")))
-    cells = map_rows(texts.join(asked, doc).select("id", "print", "text", "runs"), CELL_SCHEMA, cut_cells)
+    asked = written_again(spark, wholes.join(open_.select("gram"), "gram").select("one.*")
+                          .groupBy(doc).agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs")), "open-runs")
+    cells = map_rows(likely_among(texts, asked.select("id")).join(asked, doc).select("id", "print", "text", "runs"), CELL_SCHEMA, cut_cells)
     width = CELL
     while True:
         cells = written_again(spark, cells, "cells")

@@ -1,4 +1,4 @@
-"""Running a Python function over the texts of a table, in Arrow batches."""
+"""Choosing texts of a table, and running a Python function over them in Arrow batches."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 # Rows turned into Python objects and back at a time.
 ROWS_AT_ONCE = 256
+# Rows of the filter that keeps texts which nobody asks for out of an exchange.
+SIEVE_ROWS = 1 << 19
 
 
 def map_rows(rows: DataFrame, schema: str,
@@ -34,3 +37,16 @@ def map_rows(rows: DataFrame, schema: str,
                     yield pa.RecordBatch.from_arrays(columns, schema=kind)
 
     return rows.mapInArrow(run, schema)
+
+
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id may be one of ``ids``: all that are, and few others.
+
+    A Bloom filter of one hash, as a table of 64 bits a row. It never has more
+    than SIEVE_ROWS rows and so can be sent to every task, however many ids there are.
+    """
+    place = F.pmod(F.shiftright(F.xxhash64("id"), 6), F.lit(SIEVE_ROWS)).alias("place")
+    bit = F.expr("shiftleft(1L, cast(xxhash64(id) & 63 as int))")
+    sieve = ids.select(place, bit.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits"))
+    return (rows.withColumn("place", place).join(F.broadcast(sieve), "place")
+            .where(F.col("bits").bitwiseAND(bit) != 0).drop("place", "bits"))
