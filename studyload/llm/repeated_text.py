@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from studyload.llm.components import written_again
 from studyload.llm.hashing import MIX, PartHasher, mixed
 from studyload.llm.suffix_groups import suffix_array
-from studyload.llm.texts import likely_among, map_rows
+from studyload.llm.texts import likely_among, map_rows, with_likely
 
 WINDOW = 400
 GRAM = 128  # long enough that two places rarely share it by chance
@@ -228,9 +228,13 @@ def remove_repeated_text(spark: SparkSession, documents: DataFrame, id_column: s
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     keys = [F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("print")]
-    windows = repeated_windows(spark, documents.select(*keys, text.cast("binary").alias("text"))).groupBy("id", "print").agg(
-        F.collect_list(F.array(F.col("first").cast("long"), F.col("last").cast("long"))).alias("windows"))
+    found = repeated_windows(spark, documents.select(*keys, text.cast("binary").alias("text")))
+    windows = written_again(spark, found.groupBy("id", "print").agg(
+        F.collect_list(F.array(F.col("first").cast("long"), F.col("last").cast("long"))).alias("windows")), "repeated")
     text = F.coalesce(F.col("document")[text_column], F.lit("")).cast("binary")
-    return (documents.select(*keys, F.struct("*").alias("document")).join(windows, ["id", "print"], "left")
+    rows = with_likely(documents.select(*keys, F.struct("*").alias("document")), windows.select("id"))
+    # Documents that surely have nothing repeated stay where they are.
+    untouched = rows.where("not likely").select("document", F.lit(None).cast(windows.schema["windows"].dataType).alias("windows"))
+    return (rows.where("likely").join(windows, ["id", "print"], "left").select("document", "windows").union(untouched)
             .select("document", remove_windows.asNondeterministic()(text, "windows").alias("removed"))
             .select("document", "removed.*"))

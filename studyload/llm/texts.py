@@ -39,8 +39,8 @@ def map_rows(rows: DataFrame, schema: str,
     return rows.mapInArrow(run, schema)
 
 
-def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose id may be one of ``ids``: all that are, and few others.
+def with_likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with a column ``likely``: true if their id is one of ``ids``, seldom true otherwise.
 
     A Bloom filter of one hash, as a table of 64 bits a row. It never has more
     than SIEVE_ROWS rows and so can be sent to every task, however many ids there are.
@@ -48,5 +48,11 @@ def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     place = F.pmod(F.shiftright(F.xxhash64("id"), 6), F.lit(SIEVE_ROWS)).alias("place")
     bit = F.expr("shiftleft(1L, cast(xxhash64(id) & 63 as int))")
     sieve = ids.select(place, bit.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits"))
-    return (rows.withColumn("place", place).join(F.broadcast(sieve), "place")
-            .where(F.col("bits").bitwiseAND(bit) != 0).drop("place", "bits"))
+    likely = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    return (rows.withColumn("place", place).join(F.broadcast(sieve), "place", "left")
+            .withColumn("likely", likely).drop("place", "bits"))
+
+
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id may be one of ``ids``: all that are, and few others."""
+    return with_likely(rows, ids).where("likely").drop("likely")
