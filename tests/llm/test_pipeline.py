@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import cut_repeated_text
+from corpus_pipeline import cut_repeated_text, keep_first_of_group
 
 
 def test_repeated_text_is_cut_whatever_other_columns_are_called(spark):
@@ -18,3 +18,12 @@ def test_repeated_text_is_cut_whatever_other_columns_are_called(spark):
     assert [(r.doc_id, r.text, r.n_chars) for r in rows] == [
         (0, "AB", 2), (1, "Cé", 2), (2, None, None), (3, "", 0), (4, "short", 5)]
     assert {(r.cut, r.kept) for r in rows} == {("x", 1)}
+
+
+def test_shared_boilerplate_does_not_make_documents_copies(spark):
+    """Made-up pages with the same long footer: their own words are rarer and weigh more."""
+    footer = " ".join(f"footer{i}" for i in range(100))
+    texts = [f"{footer} " + " ".join(f"own{n}x{i}" for i in range(11)) for n in range(12)]
+    texts += [" ".join(f"other{n}x{i}" for i in range(20)) for n in range(28)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    assert keep_first_of_group(spark, docs, "").count() == 40
