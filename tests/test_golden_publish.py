@@ -96,3 +96,19 @@ def test_unfinished_change_set_is_not_published(spark, tmp_path):
     write_area(spark, root, [demo_study("drop/aaaaaaaa", "demo", CS1)], log)
     plan = plan_of(spark, root)
     assert plan.cancer_study.count() == 0 and plan.report().count() == 0
+
+
+def test_calls_meet_files_and_parents_without_an_exchange(spark, tmp_path):
+    """One file or study may hold most calls, so they are not dealt by it."""
+    root = str(tmp_path)
+    write_area(spark, root, [demo_study("drop/aaaaaaaa", "demo", CS1)], staged_log(CS1))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plan = plan_of(spark, root)
+        for calls in (plan.st.mutation_calls(), plan.calls_resolved):
+            joins = calls._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin [file_path" not in joins
+            assert "SortMergeJoin [cancer_study_id" not in joins
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
