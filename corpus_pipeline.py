@@ -6,10 +6,8 @@ Each stage works on all that the one before kept and returns the columns of
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from studyload.llm.bpe import default_tokenizer
 from studyload.llm.components import written_again
@@ -43,16 +41,11 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A character that a cut goes through is left out as a whole.
     """
     cleaned = remove_repeated_text(spark, docs).where("n_bytes = 0 or length(kept) > 0")
-    text = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(whole_characters("kept"))
+    text = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(F.col("kept_text"))
     columns = (text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns)
     return with_text(cleaned.select(*columns), F.col("text"))
 
 
-@F.arrow_udf(T.StringType())
-def whole_characters(texts: pa.Array) -> pa.Array:
-    return pa.array([t.decode("utf-8", "ignore") for t in texts.to_pylist()], pa.string())
-
-
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Documents with another text and its length."""
     length = F.length(text).cast(docs.schema["n_chars"].dataType)

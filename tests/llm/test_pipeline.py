@@ -18,6 +18,8 @@ def test_repeated_text_is_cut_whatever_other_columns_are_called(spark):
     assert [(r.doc_id, r.text, r.n_chars) for r in rows] == [
         (0, "AB", 2), (1, "Cé", 2), (2, None, None), (3, "", 0), (4, "short", 5)]
     assert {(r.cut, r.kept) for r in rows} == {("x", 1)}
+    plan = cut_repeated_text(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1  # each further one needs a Python process of its own
 
 
 def test_shared_boilerplate_does_not_make_documents_copies(spark):
