@@ -17,6 +17,10 @@ from studyload.llm.quality import fit_quality, judge_quality
 from studyload.llm.repeated_text import remove_repeated_text
 from studyload.llm.secret_scan import remove_secrets
 
+# Bytes of a passage that is cut wherever it repeats. Fifty words of ordinary prose are
+# longer, though often shorter than 400 bytes.
+PASSAGE = 240
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -36,11 +40,11 @@ def keep_first_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out passages that occur more than once; documents of which nothing is left go.
+    """Take out passages of fifty words or so that occur more than once; documents of which nothing is left go.
 
     A character that a cut goes through is left out as a whole.
     """
-    cleaned = remove_repeated_text(spark, docs).where("n_bytes = 0 or length(kept) > 0")
+    cleaned = remove_repeated_text(spark, docs, window=PASSAGE).where("n_bytes = 0 or length(kept) > 0")
     text = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(F.col("kept_text"))
     columns = (text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns)
     return with_text(cleaned.select(*columns), F.col("text"))

@@ -22,6 +22,17 @@ def test_repeated_text_is_cut_whatever_other_columns_are_called(spark):
     assert plan.count("ArrowEvalPython") == 1  # each further one needs a Python process of its own
 
 
+def test_repeated_passages_of_fifty_words_are_cut(spark):
+    """Made-up prose around a passage of 51 words that is shorter than 400 bytes."""
+    rng = random.Random(6)
+    prose = lambda words: " ".join("".join(rng.choices("aeinrst", k=rng.randint(2, 7))) for _ in range(words))
+    passage, around = prose(51), [(prose(60), prose(60)) for _ in range(4)]
+    assert len(passage) < 400
+    docs = spark.createDataFrame([(i, f"{a}{i}{passage}{i}{b}", 1) for i, (a, b) in enumerate(around)], "doc_id long, text string, n_chars long")
+    rows = cut_repeated_text(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [f"{a}{i}{i}{b}" for i, (a, b) in enumerate(around)]
+
+
 def test_shared_boilerplate_does_not_make_documents_copies(spark):
     """Made-up pages with the same long footer: their own words are rarer and weigh more."""
     footer = " ".join(f"footer{i}" for i in range(100))
