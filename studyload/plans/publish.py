@@ -67,6 +67,10 @@ MUTATION_COPIED = {"center": "center", "sequencer": "sequencer", "mutation_statu
                    "amino_acid_change": "hgvsp_short"}
 EVENT_PICKED = {"tumor_seq_allele": "tumor_seq_allele1", "ncbi_build": "ncbi_build", "strand": "strand",
                 "variant_type": "variant_type", "db_snp_rs": "dbsnp_rs", "db_snp_val_status": "dbsnp_val_status"}
+# What publishing reads of a staged call, besides its change set.
+CALL_COLUMNS = ["cancer_study_identifier", "genetic_alteration_type", "datatype", "stable_id", "tumor_sample_barcode",
+                "hugo_symbol", "entrez_gene_id", "chromosome", "start_position", "end_position", "reference_allele",
+                "variant_classification", *EVENT_PICKED.values(), *MUTATION_COPIED.values()]
 # Largest reference-genome lookup broadcast to every task (rows).
 GENOME_BROADCAST_LIMIT = 100_000
 # Most studies, profiles and samples sent to every task to meet the mutation calls, which
@@ -330,7 +334,9 @@ class PublishPlan:
         and the dropped-row report all read some of it, and the MAF table is
         the largest input, so it is scanned and typed a single time.
         """
-        return stored(self._seq(self.st.mutation_calls()), "calls")
+        calls = self._seq(self.st.mutation_calls())
+        wanted = set(CALL_COLUMNS)
+        return stored(calls.select("change_set_id", "seq", *(c for c in calls.columns if c in wanted)), "calls")
 
     @cached_property
     def calls_with_sample(self) -> DataFrame:
@@ -347,19 +353,27 @@ class PublishPlan:
         return c.select("*", F.col("gene_id").alias("event_gene"), F.col("chromosome").alias("chr"),
                         F.col("variant_classification").alias("mutation_type"))
 
-    @cached_property
-    def mutation_event(self) -> DataFrame:
+    def _new_events(self, picked: dict[str, str]) -> DataFrame:
+        """Events not yet published, with their ids and the ``picked`` columns of their calls."""
         c = self.calls_resolved.withColumn("entrez_gene_id", F.col("event_gene"))
         if "dbsnp_val_status" not in c.columns:
             c = c.withColumn("dbsnp_val_status", F.lit(None).cast("string"))
         aggs = [F.min("seq").alias("seq")]
-        for out, src in EVENT_PICKED.items():
+        for out, src in picked.items():
             aggs.append(F.min(F.struct(F.col("seq"), F.col(src).isNull(), F.col(src).alias("v")))
                         .getField("v").alias(out))
         ev = c.groupBy(*EVENT_KEY).agg(*aggs)
         ev = self._not_published(ev, "mutation_event", EVENT_KEY, null_safe=True)
-        ids = self._ids(ev, "mutation_event", "mutation_event_id", EVENT_KEY)
-        return self._with_cs(ids.select(
+        return self._ids(ev, "mutation_event", "mutation_event_id", EVENT_KEY)
+
+    @cached_property
+    def event_ids(self) -> DataFrame:
+        """Ids and keys of new events: of the event table if that is made already, else without its other columns."""
+        return self.__dict__["mutation_event"] if "mutation_event" in self.__dict__ else self._new_events({})
+
+    @cached_property
+    def mutation_event(self) -> DataFrame:
+        return self._with_cs(self._new_events(EVENT_PICKED).select(
             "mutation_event_id", "entrez_gene_id", "chr", "start_position", "end_position", "reference_allele",
             "tumor_seq_allele", F.lit("MUTATED").alias("protein_change"), "mutation_type", "ncbi_build",
             "strand", "variant_type", "db_snp_rs", "db_snp_val_status", F.lit(1).alias("canonical_transcript"),
@@ -373,31 +387,32 @@ class PublishPlan:
 
     @cached_property
     def calls_with_event(self) -> DataFrame:
-        """Resolved calls with their event; equal ``event_key`` structs also agree on NULLs.
+        """Resolved calls with their profile and event; equal ``event_key`` structs also agree on NULLs.
 
+        Profiles are few and found first, so that only their ids are exchanged with the calls.
         Rows are sorted by the key's hash first, which is quicker to compare.
         """
-        c = self.calls_resolved.withColumn("entrez_gene_id", F.col("event_gene"))
-        ev = self._all("mutation_event", ["mutation_event_id", *EVENT_KEY])
+        p = self.profiles_lookup.select(
+            "genetic_profile_id", F.col("cancer_study_id").alias("_p_study"),
+            F.col("genetic_alteration_type").alias("_p_type"), F.col("datatype").alias("_p_datatype"),
+            F.col("stable_id").alias("_p_stable"), "profile_seq")
+        c = self.calls_resolved.join(p, (F.col("cancer_study_id") == F.col("_p_study"))
+                                     & (F.col("genetic_alteration_type") == F.col("_p_type"))
+                                     & (F.col("datatype") == F.col("_p_datatype")) & (F.col("stable_id") == F.col("_p_stable")))
+        c = c.where(F.col("profile_seq") <= F.col("seq")).withColumn("entrez_gene_id", F.col("event_gene"))
+        ev, old = self.event_ids.select("mutation_event_id", *EVENT_KEY), self._old("mutation_event")
+        if old is not None:
+            ev = old.select(ev.columns).unionByName(ev)
         keyed = lambda rows: (rows.withColumn("event_key", event_key())
                               .withColumn("event_hash", F.xxhash64("event_key")))
         return keyed(c).join(keyed(ev).select("event_hash", "event_key", "mutation_event_id"), ["event_hash", "event_key"])
 
     @cached_property
     def mutation(self) -> DataFrame:
-        c = self.calls_with_event
-        p = self.profiles_lookup.select(
-            "genetic_profile_id", F.col("cancer_study_id").alias("_p_study"),
-            F.col("genetic_alteration_type").alias("_p_type"), F.col("datatype").alias("_p_datatype"),
-            F.col("stable_id").alias("_p_stable"), "profile_seq")
-        c = c.join(p, (F.col("cancer_study_id") == F.col("_p_study"))
-                   & (F.col("genetic_alteration_type") == F.col("_p_type"))
-                   & (F.col("datatype") == F.col("_p_datatype")) & (F.col("stable_id") == F.col("_p_stable")))
-        c = c.where(F.col("profile_seq") <= F.col("seq"))
-        c = c.select("mutation_event_id", "genetic_profile_id", F.col("sample_internal_id").alias("sample_id"),
-                     F.col("event_gene").alias("entrez_gene_id"),
-                     *[F.col(src).alias(out) for out, src in MUTATION_COPIED.items()], "seq",
-                     "event_hash", "event_key")
+        c = self.calls_with_event.select(
+            "cancer_study_id", "mutation_event_id", "genetic_profile_id", F.col("sample_internal_id").alias("sample_id"),
+            F.col("event_gene").alias("entrez_gene_id"),
+            *[F.col(src).alias(out) for out, src in MUTATION_COPIED.items()], "seq", "event_hash", "event_key")
         c = self._not_published(c, "mutation", ["mutation_event_id", "genetic_profile_id", "sample_id"])
         # Named with its key, an event's calls are still together from the join and not exchanged again.
         first = F.min("seq").over(Window.partitionBy("event_hash", "event_key", "mutation_event_id",

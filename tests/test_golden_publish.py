@@ -5,7 +5,7 @@ import os
 import pytest
 
 from studyload.plans.loads import Staging
-from studyload.plans.publish import PublishPlan, publish_order
+from studyload.plans.publish import EVENT_KEY, PublishPlan, publish_order
 from studyload.sources.tables import StudyInputs
 from tests.golden import CS1, CS2, T, demo_study, staged_log, write_area
 
@@ -112,3 +112,15 @@ def test_calls_meet_files_and_parents_without_an_exchange(spark, tmp_path):
             assert "SortMergeJoin [cancer_study_id" not in joins
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_event_ids_are_the_same_without_other_columns(spark, tmp_path):
+    root = str(tmp_path)
+    write_area(spark, root, [demo_study("drop/aaaaaaaa", "demo", CS1), demo_study("drop/bbbbbbbb", "other", CS2)],
+               staged_log(CS1, CS2))
+    plan, other = plan_of(spark, root), plan_of(spark, root)
+    key = ["mutation_event_id", *EVENT_KEY]
+    assert rows(other.mutation_event.na.fill("").na.fill(0), *key) == rows(plan.event_ids.na.fill("").na.fill(0), *key)
+    assert "variant_type" not in plan.event_ids.columns and "other" not in plan.calls_staged.columns
+    columns = ["mutation_event_id", "sample_id", "genetic_profile_id"]
+    assert rows(plan.mutation, *columns) == rows(other.mutation, *columns) != []
