@@ -85,11 +85,8 @@ def publish_change_set(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reports on published tables
 def _mutations_with_study(plan: PublishPlan) -> DataFrame:
-    m = plan.mutation.select("mutation_event_id", "genetic_profile_id", "sample_id", "entrez_gene_id")
-    s = plan.sample.select(F.col("internal_id").alias("sample_id"), F.col("patient_id"),
-                           F.col("stable_id").alias("sample_stable_id"))
-    p = plan.patient.select(F.col("internal_id").alias("patient_id"), "cancer_study_id")
-    return m.join(s, "sample_id").join(p, "patient_id")
+    """Mutations with the study of their sample, by which the sample was found."""
+    return plan.mutation.select("mutation_event_id", "genetic_profile_id", "sample_id", "entrez_gene_id", "cancer_study_id")
 
 
 def patients_per_attribute_value(spark, root):

@@ -6,6 +6,7 @@ import pytest
 
 from studyload.plans.loads import Staging
 from studyload.plans.publish import EVENT_KEY, PublishPlan, publish_order
+from studyload.plans.publish_queries import _mutations_with_study
 from studyload.sources.tables import StudyInputs
 from tests.golden import CS1, CS2, T, demo_study, staged_log, write_area
 
@@ -124,3 +125,15 @@ def test_event_ids_are_the_same_without_other_columns(spark, tmp_path):
     assert "variant_type" not in plan.event_ids.columns and "other" not in plan.calls_staged.columns
     columns = ["mutation_event_id", "sample_id", "genetic_profile_id"]
     assert rows(plan.mutation, *columns) == rows(other.mutation, *columns) != []
+
+
+def test_mutations_know_their_study_without_a_join(spark, tmp_path):
+    root = str(tmp_path)
+    write_area(spark, root, [demo_study("drop/aaaaaaaa", "demo", CS1)], staged_log(CS1))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        found = _mutations_with_study(plan_of(spark, root))._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [sample_id" not in found
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
